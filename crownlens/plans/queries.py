@@ -216,3 +216,171 @@ def usage_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_deck_keys(df: DataFrame, col: str = "player_cards") -> DataFrame:
     return df.withColumn("deck_key", D.deck_key(F.col(col)))
+
+
+# --- outside rankings -----------------------------------------------------
+
+
+def extract_page_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.sources.rankings import extract_page_rankings as extract
+
+    return extract(Tables(spark, data_dir).raw("ranking_pages"))
+
+
+def _as_of(t: Tables):
+    """The ranking snapshot date: the day of the latest battle in the data."""
+    return t.battles.agg(F.to_date(F.max("match_ts")).alias("d")).first()["d"]
+
+
+def refresh_card_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.sources.rankings import clean_rankings
+
+    t = Tables(spark, data_dir)
+    fallback = A.usage_rankings(t.battles, t.cards)
+    return clean_rankings(t.raw("ranking_feed"), fallback, _as_of(t))
+
+
+def ranking_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    board, _ = A.ranking_leaderboard(refresh_card_rankings(spark, data_dir), Tables(spark, data_dir).cards)
+    return board
+
+
+def ranking_leaderboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, summary = A.ranking_leaderboard(refresh_card_rankings(spark, data_dir), Tables(spark, data_dir).cards)
+    return summary
+
+
+def meta_card_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    resolved = RQ.resolve_deck_requests(t.requests, t.lookup)
+    return A.meta_card_count(resolved, refresh_card_rankings(spark, data_dir), t.lookup)
+
+
+# --- matchups -------------------------------------------------------------
+
+
+def _valid_sides(t: Tables) -> DataFrame:
+    return RQ.resolve_deck_requests(t.requests, t.lookup).filter(F.col("error").isNull())
+
+
+def _valid_pairs(t: Tables) -> DataFrame:
+    return RQ.request_pairs(t.requests, t.lookup).filter(F.col("error").isNull() & F.col("opponent_cards").isNotNull())
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators.matchups import head_to_head as h2h
+
+    return h2h(Tables(spark, data_dir).battles)
+
+
+def similar_decks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators.matchups import similar_decks as similar
+
+    t = Tables(spark, data_dir)
+    players = _valid_sides(t).filter(F.col("side") == "player")
+    return similar(players, A.popular_decks(t.battles, t.lookup))
+
+
+def estimate_deck_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators.matchups import estimate_win_rate
+
+    t = Tables(spark, data_dir)
+    return estimate_win_rate(_valid_sides(t), A.popular_decks(t.battles, t.lookup))
+
+
+def _historical(t: Tables) -> DataFrame:
+    from crownlens.operators.matchups import estimate_win_rate, head_to_head as h2h, historical_matchup as blend
+
+    pairs = _valid_pairs(t)
+    sides_ = pairs.select("query_id", F.explode(F.array(
+        F.struct(F.lit("player").alias("side"), F.col("player_cards").alias("cards")),
+        F.struct(F.lit("opponent").alias("side"), F.col("opponent_cards").alias("cards")),
+    )).alias("s")).select("query_id", "s.side", "s.cards")
+    estimates = estimate_win_rate(sides_, A.deck_lookup(t.battles, t.lookup, min_matches=20), neighbour_form=False)
+    keyed = pairs.select(D.deck_key(F.col("player_cards")).alias("deck_a"), D.deck_key(F.col("opponent_cards")).alias("deck_b"))
+    return blend(pairs, estimates, h2h(t.battles, keyed))
+
+
+def historical_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _historical(Tables(spark, data_dir))
+
+
+def matchup_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators.matchups import verdict
+
+    return _historical(Tables(spark, data_dir)).select("query_id", "win_pct", verdict(F.col("win_pct")).alias("verdict"))
+
+
+def matchup_advantages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators.matchups import advantages
+
+    t = Tables(spark, data_dir)
+    return advantages(_valid_pairs(t), t.lookup)
+
+
+# --- archetype strategy ---------------------------------------------------
+
+
+def archetype_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators import strategy as S
+
+    t = Tables(spark, data_dir)
+    return S.archetype_matchups(t.battles, t.lookup)
+
+
+def payoff_matrix(spark: SparkSession, data_dir: str, by: str | None = None) -> DataFrame:
+    from crownlens.operators import strategy as S
+
+    t = Tables(spark, data_dir)
+    return S.payoff_matrix(t.battles, t.lookup, by)
+
+
+def strategy_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators import strategy as S
+
+    return S.dominance(payoff_matrix(spark, data_dir))
+
+
+def best_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators import strategy as S
+
+    return S.best_responses(payoff_matrix(spark, data_dir))
+
+
+def strategy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators import strategy as S
+
+    return S.strategy_summary(payoff_matrix(spark, data_dir))
+
+
+def matchup_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators import strategy as S
+
+    return S.matchup_extremes(payoff_matrix(spark, data_dir))
+
+
+def equilibrium_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crownlens.operators import strategy as S
+
+    return S.equilibrium_mix(payoff_matrix(spark, data_dir))
+
+
+def equilibrium_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equilibrium mix of every match day, one fictitious-play solve per day."""
+    from crownlens.operators import strategy as S
+
+    return S.equilibrium_mix(payoff_matrix(spark, data_dir, by="date"))
+
+
+# --- confidence -----------------------------------------------------------
+
+
+def support_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence labels of every popular deck's record, in the count form."""
+    from crownlens.operators.confidence import support_confidence as label
+
+    t = Tables(spark, data_dir)
+    decks = A.popular_decks(t.battles, t.lookup).select(
+        F.col("rank").cast("bigint").alias("row_id"), F.col("matches_played").alias("games"), F.lit(None).cast("bigint").alias("decks")
+    )
+    return label(decks, "games", "decks")
