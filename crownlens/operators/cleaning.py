@@ -44,8 +44,8 @@ CLEAN_COLUMNS = [
 
 
 def strip_blanks(c: Column) -> Column:
-    """Remove leading and trailing spaces and tabs (``trim`` keeps tabs)."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    """Remove leading and trailing spaces and tabs (plain ``trim`` keeps tabs)."""
+    return F.btrim(c, F.lit(" \t"))
 
 
 def normalize_null_text(c: Column) -> Column:
@@ -62,20 +62,13 @@ def parse_integer(c: Column) -> Column:
 def parse_battle_time(c: Column) -> Column:
     """Parse ``yyyyMMdd'T'HHmmss.SSS'Z'`` to a zone-free UTC timestamp.
 
-    The value is built from its parts, so the result never depends on the
-    session time zone; impossible dates or times give NULL.
+    The value is built from its fixed-width parts, so the result never depends
+    on the session time zone; impossible dates or times give NULL.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIME_PATTERN, i)
-
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
-    )
+    def part(pos: int, n: int, t: str = "int") -> Column:
+        return F.substring(c, pos, n).cast(t)
+
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 6, "decimal(8,6)"))
     return F.when(c.rlike(TIME_PATTERN), ts)
 
 
@@ -87,15 +80,19 @@ def normalize_nulls(raw: DataFrame) -> DataFrame:
 
 
 def coerce_types(df: DataFrame) -> DataFrame:
-    """Typed battle rows: parsed time, integer fields, and the two decks as arrays."""
+    """Typed battle rows: parsed time, normalised tags and integer fields.
+
+    The typed values are produced by a generator, so later filters run on the
+    parsed columns instead of being pushed down and re-parsing every field.
+    """
     ints = ["game_mode", "p1_trophies", "p2_trophies", "p1_crowns", "p2_crowns", *P1_CARDS, *P2_CARDS]
-    typed = df.select(
-        parse_battle_time(F.col("battle_time")).alias("match_ts"),
-        F.col("p1_tag"),
-        F.col("p2_tag"),
+    typed = F.struct(
+        parse_battle_time(normalize_null_text(F.col("battle_time"))).alias("match_ts"),
+        normalize_null_text(F.col("p1_tag")).alias("p1_tag"),
+        normalize_null_text(F.col("p2_tag")).alias("p2_tag"),
         *[parse_integer(F.col(name)).alias("gamemode" if name == "game_mode" else name) for name in ints],
     )
-    return typed
+    return df.select(F.inline(F.array(typed)))
 
 
 def valid_battles(df: DataFrame) -> DataFrame:
@@ -162,7 +159,7 @@ def derive_outcome(df: DataFrame) -> DataFrame:
 
 def validated_rows(raw: DataFrame) -> DataFrame:
     """Raw rows after stripping, typing and the validity rules, before de-duplication."""
-    return raw.transform(normalize_nulls).transform(coerce_types).transform(valid_battles).transform(valid_decks)
+    return raw.transform(coerce_types).transform(valid_battles).transform(valid_decks)
 
 
 def clean_battles(raw: DataFrame) -> DataFrame:
