@@ -30,7 +30,7 @@ class ModelBundle:
     path: str | None = None
 
     def save(self, spark: SparkSession, path: str) -> str:
-        self.model.write().overwrite().save(f"{path}/model")
+        self.model.write().save(f"{path}/model")
         write_manifest(
             spark,
             f"{path}/manifest",

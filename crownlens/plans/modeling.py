@@ -19,7 +19,7 @@ from crownlens.operators import features as FT
 from crownlens.operators import models as M
 from crownlens.operators.serving import ModelBundle
 from crownlens.plans.tables import Tables
-from crownlens.session import work_dir
+from crownlens.session import new_work_subdir
 from crownlens.sources.sinks import write_json_report, write_manifest
 
 # Settings of the models that answer deck-scoring requests. They are smaller
@@ -54,7 +54,7 @@ def _key(data_dir: str, kind: str, params: dict, n: int) -> str:
 def train_bundle(spark: SparkSession, data_dir: str, kind: str, params: dict, n: int, threshold: float) -> tuple[ModelBundle, DataFrame]:
     """Train (or load) a bundle of ``kind`` and return it with its metrics row."""
     key = _key(data_dir, kind, params, n)
-    path = f"{work_dir(spark).rstrip('/')}/models/{kind}-{key}"
+    path = f"{new_work_subdir(spark, 'models')}/{kind}-{key}"
     if key in _BUNDLES:
         b = _BUNDLES[key]
         return b, spark.createDataFrame([b.metrics["row"]], METRICS_SCHEMA)
@@ -100,8 +100,8 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table, its feature manifest and quality report; return the table."""
     t = Tables(spark, data_dir)
     table, vocab, names = training_table(t)
-    out = f"{work_dir(spark).rstrip('/')}/feature-table-{_key(data_dir, 'table', {}, 0)}"
-    table.write.mode("overwrite").parquet(f"{out}/table")
+    out = new_work_subdir(spark, "feature-table")
+    table.write.parquet(f"{out}/table")
     write_manifest(spark, f"{out}/manifest", {"vocabulary": vocab, "features": names, "label": "target_win"})
     written = spark.read.parquet(f"{out}/table")
     report = FT.feature_quality_report(FT.assembled_wide_table(t.battles, t.lookup, vocab), written, len(names))
@@ -122,7 +122,7 @@ def sample_battles(spark: SparkSession, data_dir: str, n: int = 10_000, seed: in
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _, _ = training_table(Tables(spark, data_dir))
-    return M.stratified_split(table.select("match_id", "label"), "label", 0.2, 42)
+    return M.stratified_split(table.select("match_id", "label"), "label", 0.2, 42).select("match_id", "label", "split")
 
 
 def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle, metrics = train_bundle(spark, data_dir, "forest", dict(M.FOREST_DEFAULTS), 500_000, 0.5)
     top = M.feature_importance(bundle.model, bundle.names, 10)
-    spark.createDataFrame(top, "rank int, feature string, importance double").coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame(top, "rank int, feature string, importance double").coalesce(1).write.json(
         f"{bundle.path}/top_features"
     )
     return metrics
@@ -182,7 +182,7 @@ def tune_forest_model(spark: SparkSession, data_dir: str, n: int = 500_000, draw
     model = M.train_forest(train, num_trees=best[1], max_depth=best[2])
     _, vocab, names = training_table(t)
     ev = M.evaluate(M.predict(model, test)).first()
-    path = f"{work_dir(spark).rstrip('/')}/models/forest-tuned-{_key(data_dir, 'forest-tuned', {}, n)}"
+    path = f"{new_work_subdir(spark, 'models')}/forest-tuned"
     ModelBundle(model, "forest", vocab, names, {"num_trees": best[1], "max_depth": best[2]}, {"evaluation": ev.asDict()}).save(spark, path)
     out = [(r[0], r[1], r[2], r[3], r[0] == best[0]) for r in rows]
     return spark.createDataFrame(out, "draw int, num_trees int, max_depth int, mean_auc double, best boolean")
@@ -209,7 +209,7 @@ def tune_boosted_model(spark: SparkSession, data_dir: str, n: int = 500_000, dra
     model = M.train_boosted(train, **params)
     _, vocab, names = training_table(t)
     ev = M.evaluate(M.predict(model, test)).first()
-    path = f"{work_dir(spark).rstrip('/')}/models/boosted-tuned-{_key(data_dir, 'boosted-tuned', {}, n)}"
+    path = f"{new_work_subdir(spark, 'models')}/boosted-tuned"
     ModelBundle(model, "boosted", vocab, names, params, {"evaluation": ev.asDict()}).save(spark, path)
     out = [(r[0], r[1], r[2], r[0] == best[0]) for r in rows]
     return spark.createDataFrame(out, "draw int, settings string, mean_auc double, best boolean")

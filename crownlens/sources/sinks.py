@@ -1,4 +1,8 @@
-"""Writers for published tables and reports."""
+"""Writers for published tables and reports.
+
+Every writer refuses to replace an existing path unless the caller asks for
+another save mode, so a job never removes data it did not write.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None, mode: str = "overwrite") -> str:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None, mode: str = "errorifexists") -> str:
     w = df.write.mode(mode)
     if compression:
         w = w.option("compression", compression)
@@ -18,7 +22,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def write_csv(df: DataFrame, path: str, limit: int | None = None, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, limit: int | None = None, mode: str = "errorifexists") -> str:
     """CSV with a header; array and struct columns are left out, as CSV cannot hold them."""
     flat = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
     out = df.select(*flat)
@@ -30,14 +34,14 @@ def write_csv(df: DataFrame, path: str, limit: int | None = None, mode: str = "o
 
 def write_json_report(df: DataFrame, path: str) -> str:
     """A small report (a handful of rows) written as JSON lines in one file."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.mode("errorifexists").json(path)
     return path
 
 
 def write_manifest(spark, path: str, manifest: dict) -> str:
     """A JSON document written through Spark, so it lands on any shared file system."""
     text = json.dumps(manifest, sort_keys=True, default=str)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
     return path
 
 
