@@ -22,8 +22,9 @@ BATTLE_KEY = ["match_ts", "p1_tag", "p2_tag", "gamemode"]
 P1_CARDS = [f"p1_card_{i}" for i in range(1, CARD_SLOTS + 1)]
 P2_CARDS = [f"p2_card_{i}" for i in range(1, CARD_SLOTS + 1)]
 
-# Fields compared, in table order, to pick one row among repeats of a key.
-TIE_BREAK_FIELDS = ["p1_trophies", "p1_crowns", *P1_CARDS, "p2_trophies", "p2_crowns", *P2_CARDS]
+# Fields compared, in table order, to pick one row among repeats of a key. The
+# decks are compared as arrays, which order slot by slot.
+TIE_BREAK_FIELDS = ["p1_trophies", "p1_crowns", "player_cards", "p2_trophies", "p2_crowns", "opponent_cards"]
 
 CLEAN_COLUMNS = [
     "match_id",
@@ -79,25 +80,35 @@ def normalize_nulls(raw: DataFrame) -> DataFrame:
     )
 
 
+def parse_deck(slots: list[str]) -> Column:
+    """The deck's slot fields as one array of BIGINT, NULL where a slot is not integer text."""
+    return F.transform(F.array(*[F.col(c) for c in slots]), parse_integer)
+
+
 def coerce_types(df: DataFrame) -> DataFrame:
-    """Typed battle rows: parsed time, normalised tags and integer fields.
+    """Typed battle rows: parsed time, normalised tags, integers and both decks.
 
     The typed values are produced by a generator, so later filters run on the
     parsed columns instead of being pushed down and re-parsing every field.
+    Each deck is parsed by one array transform rather than eight separate
+    expressions, which keeps the generated code small enough to be compiled
+    by the JIT (a stage several times slower otherwise).
     """
-    ints = ["game_mode", "p1_trophies", "p2_trophies", "p1_crowns", "p2_crowns", *P1_CARDS, *P2_CARDS]
+    ints = ["game_mode", "p1_trophies", "p2_trophies", "p1_crowns", "p2_crowns"]
     typed = F.struct(
         parse_battle_time(normalize_null_text(F.col("battle_time"))).alias("match_ts"),
         normalize_null_text(F.col("p1_tag")).alias("p1_tag"),
         normalize_null_text(F.col("p2_tag")).alias("p2_tag"),
         *[parse_integer(F.col(name)).alias("gamemode" if name == "game_mode" else name) for name in ints],
+        parse_deck(P1_CARDS).alias("player_cards"),
+        parse_deck(P2_CARDS).alias("opponent_cards"),
     )
     return df.select(F.inline(F.array(typed)))
 
 
 def valid_battles(df: DataFrame) -> DataFrame:
     """Keep battles with every field present, a decided 0-3 score and real players."""
-    fields = ["match_ts", "gamemode", "p1_tag", "p2_tag", "p1_trophies", "p2_trophies", "p1_crowns", "p2_crowns", *P1_CARDS, *P2_CARDS]
+    fields = ["match_ts", "gamemode", "p1_tag", "p2_tag", "p1_trophies", "p2_trophies", "p1_crowns", "p2_crowns"]
     cond = F.lit(True)
     for name in fields:
         cond = cond & F.col(name).isNotNull()
@@ -114,18 +125,20 @@ def valid_battles(df: DataFrame) -> DataFrame:
 
 
 def valid_decks(df: DataFrame, size: int = CARD_SLOTS) -> DataFrame:
-    """Keep battles where both decks hold ``size`` distinct cards."""
-    p1 = F.array(*[F.col(c) for c in P1_CARDS])
-    p2 = F.array(*[F.col(c) for c in P2_CARDS])
-    return df.filter((F.size(F.array_distinct(p1)) == size) & (F.size(F.array_distinct(p2)) == size))
+    """Keep battles where both decks hold ``size`` distinct known cards (no NULL slot)."""
+    def ok(cards: str) -> Column:
+        return F.size(F.array_distinct(F.array_compact(F.col(cards)))) == size
+
+    return df.filter(ok("player_cards") & ok("opponent_cards"))
 
 
 def dedupe_battles(df: DataFrame) -> DataFrame:
     """One row per battle key: the one whose remaining fields are smallest.
 
-    Exact repeats collapse too, since they share the key. A single hash
-    aggregation with map-side combine, so repeats are folded before the shuffle
-    and no key needs a sort of its group.
+    Exact repeats collapse too, since they share the key. Partial minimums
+    are taken before the shuffle, so repeats are folded map-side; the minimum
+    of a struct is a sort-based aggregate, which spills rather than holding a
+    group in memory, so a hot key costs no more than its rows.
     """
     rest = F.struct(*[F.col(c) for c in TIE_BREAK_FIELDS])
     best = df.groupBy(*BATTLE_KEY).agg(F.min(rest).alias("_best"))
@@ -149,8 +162,8 @@ def derive_outcome(df: DataFrame) -> DataFrame:
         "p2_trophies",
         "p1_crowns",
         "p2_crowns",
-        F.array(*[F.col(c) for c in P1_CARDS]).alias("player_cards"),
-        F.array(*[F.col(c) for c in P2_CARDS]).alias("opponent_cards"),
+        "player_cards",
+        "opponent_cards",
         (F.col("p1_crowns") > F.col("p2_crowns")).cast("tinyint").alias("target_win"),
         (F.col("p1_crowns") - F.col("p2_crowns")).alias("crown_diff"),
         (F.col("p1_trophies") - F.col("p2_trophies")).alias("trophy_diff"),

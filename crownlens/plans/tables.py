@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crownlens.operators.cleaning import clean_battles
+from crownlens.sources.battles import spread_splits
 from crownlens.sources.catalog import CardLookup, read_card_catalog
 
 
@@ -29,7 +30,7 @@ class Tables:
 
     @cached_property
     def battles(self) -> DataFrame:
-        return clean_battles(self.raw("battle_log"))
+        return clean_battles(spread_splits(self.raw("battle_log")))
 
     @cached_property
     def cards(self) -> DataFrame:

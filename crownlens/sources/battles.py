@@ -47,6 +47,19 @@ def read_battle_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large log is read in many splits and is returned untouched. A log held
+    in a few unsplittable files (one Parquet row group each) would otherwise
+    be parsed by a few tasks; a round-robin exchange lets every core parse.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def require_rows(df: DataFrame, what: str = "battle log") -> DataFrame:
     """Fail when the input has no row at all (an empty or missing feed)."""
     if df.isEmpty():

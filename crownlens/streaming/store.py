@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crownlens.operators import cleaning as C
-from crownlens.sources.battles import CARD_SLOTS
 
 
 @dataclass
@@ -57,9 +56,7 @@ class TableState:
 
 def clean_to_typed(battles: DataFrame) -> DataFrame:
     """Clean rows back to the typed form that de-duplication compares."""
-    cards = {f"p1_card_{i}": F.col("player_cards")[i - 1] for i in range(1, CARD_SLOTS + 1)}
-    cards.update({f"p2_card_{i}": F.col("opponent_cards")[i - 1] for i in range(1, CARD_SLOTS + 1)})
-    return battles.select(*C.BATTLE_KEY, *[F.col(c) for c in C.TIE_BREAK_FIELDS if not c.startswith(("p1_card", "p2_card"))], *[v.alias(k) for k, v in cards.items()])
+    return battles.select(*C.BATTLE_KEY, *C.TIE_BREAK_FIELDS)
 
 
 class BattleTableStore:
