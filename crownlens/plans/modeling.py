@@ -30,12 +30,32 @@ SERVING_SAMPLE = 200_000
 _BUNDLES: dict[str, ModelBundle] = {}
 
 
+_TABLES: dict[str, tuple[str, list[int], list[str]]] = {}
+
+
 def training_table(t: Tables) -> tuple[DataFrame, list[int], list[str]]:
-    """The labelled training table of a data folder, its vocabulary and feature names."""
-    C.assert_unique_key(t.battles)
-    vocab = FT.collect_vocabulary(FT.card_vocabulary(t.battles))
-    table = FT.build_feature_table(t.battles, t.lookup, vocab)
-    return table, vocab, FT.feature_names(vocab)
+    """The labelled training table of a data folder, its vocabulary and feature names.
+
+    The table is computed once per data folder and written under the work
+    folder; samples, splits and every model job of the session then read that
+    written table instead of re-deriving features from the raw log. The clean
+    battles are persisted only while the table is built (id check, vocabulary
+    and features read them three times).
+    """
+    spark = t.spark
+    memo = f"{spark.sparkContext.applicationId}:{t.data_dir}"
+    if memo not in _TABLES:
+        battles = t.battles.persist()
+        try:
+            C.assert_unique_key(battles)
+            vocab = FT.collect_vocabulary(FT.card_vocabulary(battles))
+            path = f"{new_work_subdir(spark, 'training-table')}/table"
+            FT.build_feature_table(battles, t.lookup, vocab).write.parquet(path)
+        finally:
+            battles.unpersist()
+        _TABLES[memo] = (path, vocab, FT.feature_names(vocab))
+    path, vocab, names = _TABLES[memo]
+    return spark.read.parquet(path), vocab, names
 
 
 def _split(t: Tables, n: int, seed: int = 42) -> tuple[DataFrame, DataFrame, int]:
@@ -101,12 +121,11 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     table, vocab, names = training_table(t)
     out = new_work_subdir(spark, "feature-table")
-    table.write.parquet(f"{out}/table")
-    write_manifest(spark, f"{out}/manifest", {"vocabulary": vocab, "features": names, "label": "target_win"})
-    written = spark.read.parquet(f"{out}/table")
-    report = FT.feature_quality_report(FT.assembled_wide_table(t.battles, t.lookup, vocab), written, len(names))
+    path = _TABLES[f"{spark.sparkContext.applicationId}:{t.data_dir}"][0]
+    write_manifest(spark, f"{out}/manifest", {"vocabulary": vocab, "features": names, "label": "target_win", "table": path})
+    report = FT.feature_quality_report(FT.assembled_wide_table(t.battles, t.lookup, vocab), table, len(names))
     write_json_report(report, f"{out}/quality_report")
-    return written
+    return table
 
 
 def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
