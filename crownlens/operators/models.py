@@ -232,13 +232,35 @@ def fold_column(df: DataFrame, folds: int, seed: int = 42, label: str = "label",
     return df.withColumn("fold", F.pmod(F.xxhash64(h, F.col(label)), F.lit(folds)).cast("int"))
 
 
+# Fits of a search that run at once. Each fit is a sequence of small Spark jobs,
+# so running several keeps the cluster busy, as CrossValidator's parallelism does.
+SEARCH_PARALLELISM = 4
+
+
+def cross_validated_aucs(train: DataFrame, fits: list, folds: int, seed: int = 42, parallelism: int = SEARCH_PARALLELISM) -> list[float]:
+    """Mean ROC-AUC over ``folds`` folds for each fit function, fitting concurrently.
+
+    Every (setting, fold) pair is an independent fit on the same cached fold
+    table; they are submitted from a small thread pool and Spark schedules
+    their jobs side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with_folds = fold_column(train, folds, seed).cache()
+    try:
+        def score(task: tuple[int, int]) -> float:
+            i, k = task
+            model = fits[i](with_folds.filter(F.col("fold") != k).drop("fold"))
+            return roc_auc(predict(model, with_folds.filter(F.col("fold") == k).drop("fold")))
+
+        tasks = [(i, k) for i in range(len(fits)) for k in range(folds)]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+            results = list(pool.map(score, tasks))
+    finally:
+        with_folds.unpersist()
+    return [sum(results[i * folds : (i + 1) * folds]) / folds for i in range(len(fits))]
+
+
 def cross_validated_auc(train: DataFrame, fit, folds: int, seed: int = 42) -> float:
     """Mean ROC-AUC over ``folds`` folds."""
-    with_folds = fold_column(train, folds, seed).cache()
-    scores = []
-    for k in range(folds):
-        model = fit(with_folds.filter(F.col("fold") != k).drop("fold"))
-        scored = predict(model, with_folds.filter(F.col("fold") == k).drop("fold"))
-        scores.append(roc_auc(scored))
-    with_folds.unpersist()
-    return sum(scores) / len(scores)
+    return cross_validated_aucs(train, [fit], folds, seed)[0]

@@ -73,11 +73,11 @@ def _key(data_dir: str, kind: str, params: dict, n: int) -> str:
 
 def train_bundle(spark: SparkSession, data_dir: str, kind: str, params: dict, n: int, threshold: float) -> tuple[ModelBundle, DataFrame]:
     """Train (or load) a bundle of ``kind`` and return it with its metrics row."""
-    key = _key(data_dir, kind, params, n)
-    path = f"{new_work_subdir(spark, 'models')}/{kind}-{key}"
+    key = f"{spark.sparkContext.applicationId}:{_key(data_dir, kind, params, n)}"
     if key in _BUNDLES:
         b = _BUNDLES[key]
         return b, spark.createDataFrame([b.metrics["row"]], METRICS_SCHEMA)
+    path = f"{new_work_subdir(spark, 'models')}/{kind}-{_key(data_dir, kind, params, n)}"
     t = Tables(spark, data_dir)
     table, vocab, names = training_table(t)
     train, test, size = _split(t, n)
@@ -193,10 +193,9 @@ def tune_forest_model(spark: SparkSession, data_dir: str, n: int = 500_000, draw
     t = Tables(spark, data_dir)
     train, test, size = _split(t, n, seed)
     settings = M.random_draws(FOREST_SPACE, draws, seed)
-    rows = []
-    for i, s in enumerate(settings, start=1):
-        auc = M.cross_validated_auc(train, lambda d, s=s: M.train_forest(d, num_trees=s["num_trees"], max_depth=s["max_depth"]), folds, seed)
-        rows.append((i, s["num_trees"], s["max_depth"], auc))
+    fits = [lambda d, s=s: M.train_forest(d, num_trees=s["num_trees"], max_depth=s["max_depth"]) for s in settings]
+    aucs = M.cross_validated_aucs(train, fits, folds, seed)
+    rows = [(i, s["num_trees"], s["max_depth"], auc) for i, (s, auc) in enumerate(zip(settings, aucs), start=1)]
     best = max(rows, key=lambda r: (r[3], -r[0]))
     model = M.train_forest(train, num_trees=best[1], max_depth=best[2])
     _, vocab, names = training_table(t)
@@ -219,10 +218,9 @@ def tune_boosted_model(spark: SparkSession, data_dir: str, n: int = 500_000, dra
     t = Tables(spark, data_dir)
     train, test, size = _split(t, n, seed)
     settings = M.random_draws(BOOSTED_SPACE, draws, seed)
-    rows = []
-    for i, s in enumerate(settings, start=1):
-        auc = M.cross_validated_auc(train, lambda d, s=s: M.train_boosted(d, **s), folds, seed)
-        rows.append((i, json.dumps(s, sort_keys=True), auc))
+    fits = [lambda d, s=s: M.train_boosted(d, **s) for s in settings]
+    aucs = M.cross_validated_aucs(train, fits, folds, seed)
+    rows = [(i, json.dumps(s, sort_keys=True), auc) for i, (s, auc) in enumerate(zip(settings, aucs), start=1)]
     best = max(rows, key=lambda r: (r[2], -r[0]))
     params = json.loads(best[1])
     model = M.train_boosted(train, **params)

@@ -37,10 +37,14 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
     that setting gets a fresh private folder, which is then recorded in the
-    session so that every job of the run shares it.
+    session so that every job of the run shares it. The context's checkpoint
+    folder is set beneath it when unset, so iterative learners can cut their
+    lineage.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/rdd-checkpoints")
         return configured
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -61,3 +61,17 @@ def test_evaluate_without_one_class_has_no_auc(spark):
     df = spark.createDataFrame([(1, 0.7), (1, 0.2)], "label int, probability_1 double")
     row = M.evaluate(df, 0.5).first()
     assert row["roc_auc"] is None and row["tp"] == 1 and row["fn"] == 1
+
+
+def test_concurrent_search_matches_one_by_one(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        x = rng.random()
+        rows.append((i, 1 if x + rng.random() * 0.6 > 0.8 else 0, [x, rng.random()]))
+    df = spark.createDataFrame(rows, "match_id bigint, label tinyint, features array<double>")
+    fits = [lambda d, it=it: M.train_logistic(d, max_iter=it) for it in (5, 20)]
+    together = M.cross_validated_aucs(df, fits, 3, 42, parallelism=4)
+    alone = [M.cross_validated_auc(df, f, 3, 42) for f in fits]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(together, alone))
+    assert together[1] > 0.6
