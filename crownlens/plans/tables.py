@@ -7,10 +7,32 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crownlens.operators.cleaning import clean_battles
+from crownlens.session import new_work_subdir
 from crownlens.sources.battles import spread_splits
 from crownlens.sources.catalog import CardLookup, read_card_catalog
 
 
+_CLEAN: dict[str, str] = {}
+
+
+def clean_battle_table(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The clean battle table of a raw log, written once per session and input.
+
+    The first job of a session that needs the clean battles writes them under
+    the shared work folder; later jobs read that table, so parsing and
+    de-duplication run once, and lineage is cut at a stored table that
+    survives the loss of executors. The memo is keyed by the raw log's files,
+    so a log that gains files is cleaned again.
+    """
+    raw = spark.read.parquet(raw_path)
+    key = f"{spark.sparkContext.applicationId}:{'|'.join(sorted(raw.inputFiles()))}"
+    if key not in _CLEAN:
+        path = f"{new_work_subdir(spark, 'clean-battles')}/table"
+        clean_battles(spread_splits(raw)).write.parquet(path)
+        _CLEAN[key] = path
+    return spark.read.parquet(_CLEAN[key])
+
+
 class Tables:
     """Lazily opened inputs of one data folder and the derived clean tables.
 
@@ -30,7 +52,7 @@ class Tables:
 
     @cached_property
     def battles(self) -> DataFrame:
-        return clean_battles(spread_splits(self.raw("battle_log")))
+        return clean_battle_table(self.spark, self.path("battle_log"))
 
     @cached_property
     def cards(self) -> DataFrame:
