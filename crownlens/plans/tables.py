@@ -22,12 +22,19 @@ def clean_battle_table(spark: SparkSession, raw_path: str) -> DataFrame:
     the shared work folder; later jobs read that table, so parsing and
     de-duplication run once, and lineage is cut at a stored table that
     survives the loss of executors. The memo is keyed by the raw log's files,
-    so a log that gains files is cleaned again.
+    so a log that gains files is cleaned again. Without a shared work folder
+    (a cluster session with no ``spark.checkpoint.dir``) the job cleans the
+    log itself.
     """
     raw = spark.read.parquet(raw_path)
     key = f"{spark.sparkContext.applicationId}:{'|'.join(sorted(raw.inputFiles()))}"
     if key not in _CLEAN:
-        path = f"{new_work_subdir(spark, 'clean-battles')}/table"
+        try:
+            folder = new_work_subdir(spark, "clean-battles")
+        except RuntimeError:
+            # No shared work folder is configured: clean within the job itself.
+            return clean_battles(spread_splits(raw))
+        path = f"{folder}/table"
         clean_battles(spread_splits(raw)).write.parquet(path)
         _CLEAN[key] = path
     return spark.read.parquet(_CLEAN[key])
