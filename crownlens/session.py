@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,33 +35,25 @@ def build_session(app_name: str = "crownlens", master: str | None = None, **conf
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and job state.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh private folder, which is then recorded in the
-    session so that every job of the run shares it. The context's checkpoint
-    folder is set beneath it when unset, so iterative learners can cut their
-    lineage.
+    It is the cluster's ``spark.checkpoint.dir``, used as it is written, so
+    Spark resolves it by its own default file system. The context's checkpoint
+    folder is set beneath it when unset, so iterative jobs can cut their
+    lineage. A session without that setting uses the context's checkpoint
+    folder; only a local session that has neither gets a fresh private one.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/rdd-checkpoints")
-        return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="crownlens-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
-    return path
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(f"{configured.rstrip('/')}/rdd-checkpoints")
+        return configured.rstrip("/")
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="crownlens-"))
+    return context.getCheckpointDir()
 
 
 def new_work_subdir(spark: SparkSession, name: str) -> str:
-    """A folder under the work dir that no earlier call has used."""
-    base = work_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[len("file:"):] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """The path of a folder under the work dir that no earlier call has named."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"

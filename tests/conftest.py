@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,10 +31,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="crownlens-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
