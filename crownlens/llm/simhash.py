@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crownlens.llm.components import connected_components
 from crownlens.llm.runs import run_bounds, whole_runs
-from crownlens.llm.storage import stored
+from crownlens.llm.storage import stored, unused
 
 #: Reference fingerprints whose distances are tabulated.
 PIVOTS = np.random.default_rng(2024).integers(0, 2**64, 16, dtype=np.uint64)
@@ -156,10 +156,12 @@ def keep_one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4) -> Data
     """
     linked = link_near_copies(docs, words, max_bits)
     group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
-    chosen = linked.groupBy(group.alias("g")).agg(F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("c")).select(F.col("c.doc_id").alias("kept_id"), F.col("c.text_hash").alias("kept_hash"))
+    first = F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    text_hash, kept_id, kept_hash = (unused(docs, name) for name in ("text_hash", "kept_id", "kept_hash"))
+    kept = linked.groupBy(group).agg(first.alias("first")).select("first.*").toDF(kept_id, kept_hash)
     return (
-        docs.withColumn("kept_hash", F.xxhash64("text"))
-        .join(chosen.withColumnRenamed("kept_hash", "h"), F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("kept_hash") == F.col("h")), "left_semi")
-        .dropDuplicates(["doc_id", "kept_hash"])
-        .drop("kept_hash")
+        docs.withColumn(text_hash, F.xxhash64("text"))
+        .join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(text_hash) == F.col(kept_hash)), "left_semi")
+        .dropDuplicates(["doc_id", text_hash])
+        .drop(text_hash)
     )

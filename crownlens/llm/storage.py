@@ -16,3 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_subdir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the DataFrame doesn't have in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
