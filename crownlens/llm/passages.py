@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crownlens.llm.shingles import mixed, shingle_hashes, text_shingles, word_hashes, word_spans
+from crownlens.llm.shingles import mixed, text_shingles, word_spans
 from crownlens.llm.storage import stored, unused
 
 SHINGLE = 5
@@ -164,9 +164,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     Two passages match if the Jaccard similarity of their five-word shingle
     sets is ``similarity`` or more; case and punctuation don't count. Returns
     one row per passage and source: ``doc_id``, ``text_hash`` (of the row's
-    text, for repeated ids), ``first_word``, ``words``, ``start_byte``,
-    ``end_byte`` (UTF-8 offsets), ``source_id`` (a document with a smaller id
-    that holds the passage) and ``similarity``. Rows without id or text, texts
+    text, for repeated ids), ``first_word`` (from 0), ``words``, ``source_id`` (a
+    document with a smaller id that holds the passage) and ``similarity``. Rows without id or text, texts
     under ``min_words`` words and passages that recur in one document only
     give no row. Other columns are ignored.
     """
@@ -204,37 +203,33 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
         for batch in batches:
             rows = []
             for doc, text, text_hash, asked in zip(*(c.to_pylist() for c in batch.columns)):
-                folded, starts, ends = word_spans(text)
-                shingles = shingle_hashes(word_hashes(folded, starts, ends), SHINGLE)
-                for x in asked:
-                    a, b = x["a"], x["b"]
-                    part = shingles[a : b + 1]
-                    rows.append((doc, text_hash, a, b, part.tobytes(), starts[a : a + len(part)].astype("<i4").tobytes(), ends[a + SHINGLE - 1 : a + SHINGLE - 1 + len(part)].astype("<i4").tobytes()))
+                # Half of each hash tells a passage's few thousand shingles apart.
+                shingles = (text_shingles(text, SHINGLE) >> np.uint64(32)).astype("<u4")
+                rows += [(doc, text_hash, x["a"], x["b"], shingles[x["a"] : x["b"] + 1].tobytes()) for x in asked]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("shingles", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("shingles", pa.binary())])
     taken = stored(
         docs.join(asked, "doc_id").select("doc_id", F.col("text").cast("binary"), F.xxhash64("text").alias("text_hash"), "asked")
-        .mapInArrow(take, "doc_id long, text_hash long, a long, b long, shingles binary, starts binary, ends binary"),
+        .mapInArrow(take, "doc_id long, text_hash long, a long, b long, shingles binary"),
         "run-shingles",
     )
     sources = taken.select(F.col("doc_id").alias("source_id"), F.col("a").alias("source_a"), F.col("b").alias("source_b"), F.col("shingles").alias("source_shingles"))
 
-    @F.pandas_udf("array<struct<first_word:long,words:long,start_byte:long,end_byte:long,similarity:double>>")
-    def verify(a: pd.Series, own: pd.Series, starts: pd.Series, ends: pd.Series, source: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<first_word:long,words:long,similarity:double>>")
+    def verify(a: pd.Series, own: pd.Series, source: pd.Series) -> pd.Series:
         out = []
-        for at, mine, lo, hi, other in zip(a, own, starts, ends, source):
-            lo, hi = np.frombuffer(lo, "<i4"), np.frombuffer(hi, "<i4")
-            pieces = shared_pieces(np.frombuffer(mine, np.uint64), np.frombuffer(other, np.uint64), width, similarity)
-            out.append([{"first_word": at + p, "words": q - p + SHINGLE, "start_byte": int(lo[p]), "end_byte": int(hi[q]), "similarity": s} for p, q, s in pieces])
+        for at, mine, other in zip(a, own, source):
+            pieces = shared_pieces(np.frombuffer(mine, "<u4"), np.frombuffer(other, "<u4"), width, similarity)
+            out.append([{"first_word": at + p, "words": q - p + SHINGLE, "similarity": s} for p, q, s in pieces])
         return pd.Series(out)
 
     return (
         runs.join(taken, ["doc_id", "a", "b"])
         .join(sources, ["source_id", "source_a", "source_b"])
-        .select("doc_id", "text_hash", "source_id", F.explode(verify("a", "shingles", "starts", "ends", "source_shingles")).alias("p"))
-        .select("doc_id", "text_hash", "p.first_word", "p.words", "p.start_byte", "p.end_byte", "source_id", "p.similarity")
-        .groupBy("doc_id", "text_hash", "first_word", "words", "start_byte", "end_byte", "source_id")
+        .select("doc_id", "text_hash", "source_id", F.explode(verify("a", "shingles", "source_shingles")).alias("p"))
+        .select("doc_id", "text_hash", "p.first_word", "p.words", "source_id", "p.similarity")
+        .groupBy("doc_id", "text_hash", "first_word", "words", "source_id")
         .agg(F.max("similarity").alias("similarity"))
     )
 
@@ -247,7 +242,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: floa
     empty texts included.
     """
     found = repeated_passages(docs, min_words, similarity)
-    spans = stored(found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start_byte", "end_byte")).alias("spans")), "spans")
+    spans = stored(found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_word", "words")).alias("spans")), "spans")
     cut_id, cut_hash, parts = (unused(docs, name) for name in ("cut_id", "cut_hash", "cut_parts"))
     spans = spans.toDF(cut_id, cut_hash, parts)
 
@@ -259,9 +254,10 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: floa
                 out.append(text)
                 continue
             data, at, kept = text.encode(), 0, []
-            for a, b in sorted((p["start_byte"], p["end_byte"]) for p in parts):
-                kept.append(data[at:a])
-                at = max(at, b)
+            _, starts, ends = word_spans(data)
+            for first, last in sorted((p["first_word"], p["first_word"] + p["words"] - 1) for p in parts):
+                kept.append(data[at : int(starts[first])])
+                at = max(at, int(ends[last]))
             left = b"".join([*kept, data[at:]])
             out.append(left.decode() if len(word_spans(left)[1]) else None)
         return pd.Series(out, dtype=object)

@@ -45,7 +45,7 @@ def test_finds_planted_passages_and_nothing_else(spark):
     assert {r.doc_id for r in found if r.doc_id % 4 == 2} == set(range(6, 40, 4))
     assert {r.doc_id % 4 for r in found} == {1, 2}
     for r in found:
-        part = rows[r.doc_id][1].encode()[r.start_byte : r.end_byte].decode().split()
+        part = rows[r.doc_id][1].rstrip(".").split()[r.first_word : r.first_word + r.words]
         assert len(part) == r.words
         # The edited passage ends its text, so the closing word belongs to it.
         assert part == shared if r.doc_id % 4 == 1 else len(part) == 151 and r.similarity >= 0.8
