@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crownlens.llm.contamination import leaked_items
 from crownlens.llm.language import document_languages
+from crownlens.llm.neighbours import nearest_neighbours
 from crownlens.llm.passages import repeated_passages
+from crownlens.llm.quality import fit_quality, score_quality
+from crownlens.llm.sharding import shard_documents
 from crownlens.llm.simhash import link_near_copies
 from crownlens.llm.subwords import encode_documents, read_model
+from crownlens.llm.urls import judge_urls
+
+#: The filter list that pages are judged by: a verdict, and a host with the beginning of a path.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +34,12 @@ def subword_model() -> bytes:
     return read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, as learned from the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality(docs, table(spark, data_dir, "labels")))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword tokens of every document, checked by decoding."""
     return encode_documents(table(spark, data_dir, "documents"), subword_model())
@@ -37,6 +50,21 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages(table(spark, data_dir, "documents"))
 
 
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An even, random place in one of eight shards for every document."""
+    return shard_documents(table(spark, data_dir, "documents"), shards=8)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), k=20, every=20)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the filter list, or what it teaches, allows or blocks each page's URL."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, as learned from the labelled ones."""
     return document_languages(table(spark, data_dir, "documents"))

@@ -139,7 +139,8 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
 
 
 @lru_cache(maxsize=2)
-def _loaded(model: bytes) -> Subwords:
+def loaded(model: bytes) -> Subwords:
+    """The vocabulary of a model file's content, built once in each Python process."""
     return Subwords(model)
 
 
@@ -161,7 +162,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     chunk_type = "doc_id long, text_hash long, part int, chunk string, ahead string, open_left boolean, open_right boolean"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _loaded(model)
+        words = loaded(model)
         for batch in batches:
             rows: list[tuple] = []
             for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -182,7 +183,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     @F.pandas_udf("array<array<double>>")
     def transfers(chunk: pd.Series, ahead: pd.Series) -> pd.Series:
-        return pd.Series([list(_loaded(model).transfer(c, a)) for c, a in zip(chunk, ahead)])
+        return pd.Series([list(loaded(model).transfer(c, a)) for c, a in zip(chunk, ahead)])
 
     def connect(frame: pd.DataFrame) -> pd.DataFrame:
         """States at the cuts of one text; a chunk entered at a word start begins a new path."""
@@ -204,7 +205,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _loaded(model)
+        words = loaded(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 doc, part, chunk, ahead, enter, leave = (c.to_pylist() for c in batch.slice(at, 256).columns)
@@ -238,7 +239,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.pandas_udf("string")
     def text_of(parts: pd.Series) -> pd.Series:
-        words = _loaded(model)
+        words = loaded(model)
         whole = [b"".join(words.decode(p["tokens"]) for p in row if p["tokens"] is not None) for row in parts]
         return pd.Series([w[1:].decode() if w else None for w in whole], dtype=object)
 
