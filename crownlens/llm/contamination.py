@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crownlens.llm.shingles import FOLD, mixed, text_shingles
-from crownlens.llm.storage import stored, unused
+from crownlens.llm.storage import small_batches, stored, unused
 
 SHINGLE = 5
 SAMPLE, SAMPLE_NEEDED = 16, 6
@@ -86,7 +86,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), pa.array(np.concatenate(found))], ["text_hash", "shingle"])
 
-    texts = docs.filter(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), "text")
+    texts = small_batches(docs).filter(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), "text")
     candidates = (
         texts.mapInArrow(held, "text_hash long, shingle long")
         .join(sketches, "shingle")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crownlens.llm.recurrent import Adam, ByteTagger
 from crownlens.llm.sampling import held_out, sample_ids
-from crownlens.llm.storage import stored, unused
+from crownlens.llm.storage import small_batches, stored, unused
 
 SPAN = 64
 UNDETERMINED = "und"
@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     name = unused(docs, "language")
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     # The network sees an empty text where there is nothing to read.
-    guessed = docs.withColumn(name, predict(F.when(known, F.col("text")).otherwise("").cast("binary")))
+    guessed = small_batches(docs).withColumn(name, predict(F.when(known, F.col("text")).otherwise("").cast("binary")))
     return guessed.withColumn("lang_pred", F.when(known, F.col(f"{name}.lang")).otherwise(UNDETERMINED)).withColumn(
         "lang_score", F.when(known, F.col(f"{name}.score")).otherwise(0.0)
     ).drop(name)
@@ -129,7 +129,7 @@ def document_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """Keep documents in a language that the network recognises, with their columns as they are."""
     pred, score = unused(docs, "lang_pred_"), unused(docs, "lang_score_")
     model = fit_language_model(docs)

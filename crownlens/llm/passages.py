@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crownlens.llm.shingles import mixed, text_shingles, word_spans
-from crownlens.llm.storage import stored, unused
+from crownlens.llm.storage import small_batches, stored, unused
 
 SHINGLE = 5
 SEEDS = np.random.default_rng(77).integers(0, 2**64, 8, dtype=np.uint64)
@@ -170,7 +170,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     give no row. Other columns are ignored.
     """
     width = min_words - SHINGLE + 1
-    docs = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    docs = small_batches(docs).select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     windows = stored(_windows(docs, width, hashes), "windows")
     shared = windows.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("signature")
     # A window meets the earliest document that has its signature in the same context, so links grow with the windows, not their pairs.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crownlens.llm.recurrent import Adam
 from crownlens.llm.sampling import held_out, sample_ids
-from crownlens.llm.storage import stored
+from crownlens.llm.storage import small_batches, stored
 
 #: Bytes in a filter, in a chunk, and from one chunk's start to the next one's.
 WIDTH, CHUNK, STEP = 6, 256, 240
@@ -157,5 +157,5 @@ def score_quality(docs: DataFrame, network: QualityNetwork | float) -> DataFrame
                 waiting, starts, size = [], [], 0
         return pd.Series(np.concatenate(out) if out else np.zeros(0))
 
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text").cast("binary")).alias("score"))
+    scored = small_batches(docs).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text").cast("binary")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

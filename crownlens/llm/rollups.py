@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crownlens.llm.storage import stored
+from crownlens.llm.storage import small_batches, stored
 from crownlens.llm.subwords import loaded
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, model: bytes, tokenizer: str) -> DataFrame:
             out += map(len, ids)
         return pd.Series(out, dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("long"), "source", "lang", F.lit(tokenizer).alias("tokenizer"), count("text").alias("tokens"))
+    return small_batches(docs).select(F.col("doc_id").cast("long"), "source", "lang", F.lit(tokenizer).alias("tokenizer"), count("text").alias("tokens"))
 
 
 class TokenLedger:

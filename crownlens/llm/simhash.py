@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crownlens.llm.components import connected_components
 from crownlens.llm.runs import run_bounds, whole_runs
-from crownlens.llm.storage import stored, unused
+from crownlens.llm.storage import small_batches, stored, unused
 
 #: Reference fingerprints whose distances are tabulated.
 PIVOTS = np.random.default_rng(2024).integers(0, 2**64, 16, dtype=np.uint64)
@@ -135,7 +135,7 @@ def link_near_copies(docs: DataFrame, words: int = 4, max_bits: int = 4, id_col:
     no member has an id. Other columns are ignored.
     """
     prints = stored(
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), fingerprint_column(F.col(text_col), words).alias("fingerprint")),
+        small_batches(docs).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), fingerprint_column(F.col(text_col), words).alias("fingerprint")),
         "fingerprints",
     )
     classes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprint-classes")

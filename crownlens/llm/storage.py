@@ -33,3 +33,13 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session hand texts to Python in small batches, and return the documents.
+
+    By default a batch holds 10,000 rows, which for long texts fills the memory
+    of every Python worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return docs

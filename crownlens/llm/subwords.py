@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as schema
 
-from crownlens.llm.storage import stored
+from crownlens.llm.storage import small_batches, stored
 
 #: Characters in a chunk; one with no word start in reach can be twice as long.
 CHUNK = 1 << 14
@@ -177,7 +177,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
             types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    source = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    source = small_batches(docs).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     chunks = source.mapInArrow(cut, chunk_type)
     is_open = F.col("open_left") | F.col("open_right")
 
