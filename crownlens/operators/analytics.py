@@ -45,23 +45,14 @@ def match_overview(battles: DataFrame) -> DataFrame:
 
 
 def distinct_counts(battles: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
-    """Distinct cards over all 16 slots and distinct tags over both seats, in one scan."""
-    items = F.concat(
-        F.transform(F.concat("player_cards", "opponent_cards"), lambda c: F.struct(F.lit("c").alias("k"), c.cast("string").alias("v"))),
-        F.array(F.struct(F.lit("p").alias("k"), F.col("p1_tag").alias("v")), F.struct(F.lit("p").alias("k"), F.col("p2_tag").alias("v"))),
-    )
-    long = battles.select(F.explode(items).alias("i")).select("i.k", "i.v")
-    card = F.when(F.col("k") == "c", F.col("v"))
-    player = F.when(F.col("k") == "p", F.col("v"))
-    if approximate:
-        return long.agg(
-            F.approx_count_distinct(card, rsd).cast("bigint").alias("unique_cards"),
-            F.approx_count_distinct(player, rsd).cast("bigint").alias("unique_players"),
-        )
-    return long.agg(
-        F.count_distinct(card).alias("unique_cards"),
-        F.count_distinct(player).alias("unique_players"),
-    )
+    """Distinct cards over all 16 slots and distinct tags over both seats."""
+
+    def count(c: str) -> Column:
+        return F.approx_count_distinct(c, rsd).cast("bigint") if approximate else F.count_distinct(c)
+
+    cards = battles.select(F.explode(F.concat("player_cards", "opponent_cards")).alias("card")).agg(count("card").alias("unique_cards"))
+    players = battles.select(F.explode(F.array("p1_tag", "p2_tag")).alias("tag")).agg(count("tag").alias("unique_players"))
+    return cards.crossJoin(players)  # one row each
 
 
 def crown_distribution(battles: DataFrame) -> DataFrame:

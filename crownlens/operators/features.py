@@ -8,6 +8,8 @@ literals, so building 2V + 85 features per battle needs no join and no shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,8 +186,8 @@ def dedupe_ids(table: DataFrame) -> DataFrame:
 def assembled_wide_table(battles: DataFrame, lookup: CardLookup, vocab: list[int]) -> DataFrame:
     """The assembled table before training preparation, one column per feature.
 
-    Holds the id, the label as ``target_win``, the two text archetypes and every
-    named feature with NULLs as they come.
+    Holds the id, the label as ``target_win`` and every named feature with NULLs
+    as they come.
     """
     staged = raw_feature_columns(battles, lookup)
     names = feature_names(vocab)
@@ -195,8 +197,6 @@ def assembled_wide_table(battles: DataFrame, lookup: CardLookup, vocab: list[int
     return staged.select(
         "match_id",
         "target_win",
-        F.col("player_archetype"),
-        F.col("opp_archetype").alias("opponent_archetype"),
         *flag_cols,
         *[F.col(n) for n in rest],
     )
@@ -206,8 +206,8 @@ def feature_quality_report(wide: DataFrame, prepared: DataFrame, n_features: int
     """One-row report comparing the assembled table with the prepared training table.
 
     ``prepared`` is the training table (``match_id, label, features``); its wide
-    form has ``2 + n_features`` columns. Missing cells are counted over every
-    column of each table in one aggregation per table.
+    form has ``2 + n_features`` columns. Missing cells are counted over all
+    columns that can have any, in one aggregation per table.
     """
     from pyspark.sql import types as T
 
@@ -215,7 +215,8 @@ def feature_quality_report(wide: DataFrame, prepared: DataFrame, n_features: int
     removed = sorted(f.name for f in wide.schema.fields if not isinstance(f.dataType, numeric))
     before = wide.agg(
         F.count(F.lit(1)).alias("rows_before"),
-        sum((F.count_if(F.col(c).isNull()) for c in wide.columns), F.lit(0)).alias("missing_before"),
+        # Card flags say whether a deck holds a card and are never NULL.
+        sum((F.count_if(F.col(c).isNull()) for c in wide.columns if not re.fullmatch(r"(opp_)?card_\d+", c)), F.lit(0)).alias("missing_before"),
         F.count_distinct("match_id").alias("_distinct"),
     )
     nulls_in_features = F.aggregate("features", F.lit(0), lambda acc, x: acc + F.when(x.isNull(), 1).otherwise(0))

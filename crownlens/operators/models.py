@@ -2,7 +2,7 @@
 persistence and scoring.
 
 Samples and splits rank rows by a seeded 64-bit hash of their id. Rows are
-counted per hash bucket (2^20 buckets, a small aggregate), whole buckets below
+counted per hash bucket (2^10 buckets, a small aggregate), whole buckets below
 the cut are taken, and only the one boundary bucket is ordered, so an exact
 ``n``-row sample or an exact per-class test share never sorts the table or
 funnels it through one task.
@@ -10,8 +10,8 @@ funnels it through one task.
 
 from __future__ import annotations
 
+import math
 import random
-import time
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 20
+BUCKET_BITS = 10
 
 
 def _hash(key: Column, seed: int) -> Column:
@@ -206,30 +206,26 @@ def select_best_model(metrics: DataFrame, metric: str = "roc_auc") -> DataFrame:
     return metrics.sparkSession.createDataFrame([row], "model_name string, metric string, value double")
 
 
-def fit_timed(fit, train: DataFrame):
-    start = time.time()
-    model = fit(train)
-    return model, time.time() - start
-
-
-def metrics_row(spark: SparkSession, name: str, sample_size: int, threshold: float, seconds: float, ev: DataFrame) -> DataFrame:
-    e = ev.first()
-    return spark.createDataFrame(
-        [(name, int(sample_size), float(threshold), float(seconds), e["accuracy"], e["f1"], e["roc_auc"])],
-        "model_name string, sample_size bigint, threshold double, training_time_seconds double, accuracy double, f1_score double, roc_auc double",
-    )
-
-
 def random_draws(space: dict, n: int, seed: int = 42) -> list[dict]:
-    """``n`` random settings from a grid, reproducible from ``seed``."""
-    rng = random.Random(seed)
-    return [{k: rng.choice(v) for k, v in space.items()} for _ in range(n)]
+    """``n`` different random settings from a grid (all, if it has fewer), reproducible from ``seed``."""
+    size = math.prod(len(v) for v in space.values())
+    out = []
+    for place in random.Random(seed).sample(range(size), min(n, size)):
+        setting = {}
+        for k, v in space.items():
+            place, i = divmod(place, len(v))
+            setting[k] = v[i]
+        out.append(setting)
+    return out
 
 
 def fold_column(df: DataFrame, folds: int, seed: int = 42, label: str = "label", key: str = "match_id") -> DataFrame:
-    """Stratified fold ids: rows of each class spread round-robin by seeded hash order within buckets."""
-    h = _hash(F.col(key), seed + 1)
-    return df.withColumn("fold", F.pmod(F.xxhash64(h, F.col(label)), F.lit(folds)).cast("int"))
+    """Stratified fold ids: each class is dealt out in turn, in the order of a seeded hash.
+
+    It ranks the rows of a class, so it is for the bounded samples that models learn from.
+    """
+    order = Window.partitionBy(label).orderBy(_hash(F.col(key), seed + 1), key)
+    return df.withColumn("fold", ((F.row_number().over(order) - 1) % folds).cast("int"))
 
 
 # Fits of a search that run at once. Each fit is a sequence of small Spark jobs,

@@ -71,16 +71,17 @@ def payoff_matrix(battles: DataFrame, lookup, by: str | None = None) -> DataFram
         F.count(F.lit(1)).alias("matches"), F.sum("target_win").cast("bigint").alias("wins")
     )
     cells = F.array(*[F.struct(F.lit(a).alias("p_arch"), F.lit(b).alias("o_arch")) for a in LABELS for b in LABELS])
-    segments = lab.select("segment").distinct()
-    grid = segments.select("segment", F.explode(cells).alias("c")).select("segment", "c.p_arch", "c.o_arch")
-    joined = join_on(grid, agg, ["segment", "p_arch", "o_arch"], "left")
-    return joined.select(
+    # A segment has at most one row per cell, so its grid fits one row and the battles are labelled once.
+    cell = F.struct("p_arch", "o_arch")
+    seen = agg.groupBy("segment").agg(F.map_from_entries(F.collect_list(F.struct(cell, F.struct("matches", "wins")))).alias("seen"))
+    grid = seen.select("segment", F.explode(cells).alias("c"), "seen").select("segment", "c.*", F.try_element_at("seen", F.col("c")).alias("s"))
+    return grid.select(
         "segment",
         "p_arch",
         "o_arch",
-        F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
-        F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"),
-        F.when(F.col("matches") > 0, F.round(F.lit(100.0) * F.col("wins") / F.col("matches"), 2)).alias("win_rate"),
+        F.coalesce("s.matches", F.lit(0)).cast("bigint").alias("matches"),
+        F.coalesce("s.wins", F.lit(0)).cast("bigint").alias("wins"),
+        F.when(F.col("s.matches") > 0, F.round(F.lit(100.0) * F.col("s.wins") / F.col("s.matches"), 2)).alias("win_rate"),
     )
 
 

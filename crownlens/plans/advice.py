@@ -12,11 +12,13 @@ from crownlens.operators import models as M
 from crownlens.operators import notes as N
 from crownlens.operators import recommend as RC
 from crownlens.operators.matchups import estimate_win_rate, similar_decks as similar
-from crownlens.operators.serving import deck_features, score_decks
+from crownlens.operators.serving import deck_features, score_decks, score_from_history
 from crownlens.plans import modeling as MD
 from crownlens.plans.tables import Tables
 from crownlens.sources import requests as RQ
+from crownlens.session import new_work_subdir
 from crownlens.sources.catalog import playable_cards
+from crownlens.sources.sinks import write_parquet
 
 
 def _pairs(t: Tables) -> DataFrame:
@@ -32,9 +34,17 @@ def _sides(t: Tables) -> DataFrame:
     return RQ.resolve_deck_requests(t.requests, t.lookup).filter(F.col("error").isNull())
 
 
-def score_deck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_deck_requests(spark: SparkSession, data_dir: str, train: bool = True) -> DataFrame:
+    """Win probability of every valid deck by the best saved model.
+
+    Without a saved model one is trained, or with ``train`` off the past record
+    of each deck or its nearest known neighbours answers.
+    """
     t = Tables(spark, data_dir)
-    return score_decks(_pairs(t), MD.served_bundle(spark, data_dir), t.lookup)
+    bundle = MD.served_bundle(spark, data_dir, train=train)
+    if bundle is None:
+        return score_from_history(estimate_win_rate(_sides(t), A.popular_decks(t.battles, t.lookup)))
+    return score_decks(_pairs(t), bundle, t.lookup)
 
 
 def probability_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +60,11 @@ def _history(t: Tables) -> DataFrame:
 
 def _model_probabilities(spark: SparkSession, data_dir: str, t: Tables) -> DataFrame:
     pairs = _pairs(t)
-    boosted = score_decks(pairs, MD.served_bundle(spark, data_dir), t.lookup).select("query_id", F.col("win_probability").alias("boosted"))
+    boosted = score_decks(pairs, MD.served_bundle(spark, data_dir, ("boosted",)), t.lookup).select("query_id", F.col("win_probability").alias("boosted"))
     logistic = score_decks(pairs, MD.served_logistic(spark, data_dir), t.lookup).select("query_id", F.col("win_probability").alias("logistic"))
     both = boosted.join(logistic, "query_id")
-    best = M.select_best_model(MD.serving_metrics(spark, data_dir)).first()["model_name"]
+    served = MD.serving_metrics(spark, data_dir).filter(F.col("model_name").isin("boosted", "logistic"))
+    best = M.select_best_model(served).first()["model_name"]
     return both.select(
         "query_id",
         F.create_map(F.lit("boosted"), F.col("boosted"), F.lit("logistic"), F.col("logistic")).alias("model_probabilities"),
@@ -104,7 +115,7 @@ def model_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attribution_rows(spark: SparkSession, data_dir: str, t: Tables) -> DataFrame:
-    bundle = MD.served_bundle(spark, data_dir)
+    bundle = MD.served_bundle(spark, data_dir, ("boosted", "logistic"))
     feats = deck_features(_pairs(t).select("query_id", "player_cards", "opponent_cards"), t.lookup, bundle.vocab)
     return AT.attributions(feats.select(F.col("query_id").alias("row_id"), "features"), bundle)
 
@@ -201,7 +212,7 @@ def rank_candidate_decks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advise_deck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One advice row per request; invalid requests carry only their error."""
+    """Write the advice table and return it: one row per request, invalid ones with their error alone."""
     t = Tables(spark, data_dir)
     all_requests = RQ.request_pairs(t.requests, t.lookup).select("query_id", "error")
     scored = score_decks(_pairs(t), MD.served_bundle(spark, data_dir), t.lookup).select("query_id", "win_probability")
@@ -221,6 +232,5 @@ def advise_deck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = all_requests.join(scored, "query_id", "left").join(hist, "query_id", "left").join(conf, "query_id", "left")
     out = out.join(notes, "query_id", "left").join(swap_lists, "query_id", "left")
-    return out.select(
-        "query_id", "error", "win_probability", "history_win_rate", "history_confidence", "confidence", "notes", "swaps"
-    )
+    advice = out.select("query_id", "error", "win_probability", "history_win_rate", "history_confidence", "confidence", "notes", "swaps")
+    return spark.read.parquet(write_parquet(advice, f"{new_work_subdir(spark, 'deck-advice')}/table"))

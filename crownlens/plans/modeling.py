@@ -1,8 +1,9 @@
 """Model jobs: training table, samples and splits, training, evaluation and serving.
 
-Trained bundles are stored under the session's work folder
-(``spark.checkpoint.dir``), keyed by the input folder and the settings, and a
-bundle already trained in the same folder is loaded rather than retrained.
+Models learn from a bounded sample of battles, and only the sampled battles get
+features. Trained bundles are saved under the session's work folder
+(``spark.checkpoint.dir``) for the present state of the battle log, where later
+jobs and sessions find them.
 """
 
 from __future__ import annotations
@@ -10,58 +11,58 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crownlens.operators import cleaning as C
 from crownlens.operators import features as FT
 from crownlens.operators import models as M
 from crownlens.operators.serving import ModelBundle
 from crownlens.plans.tables import Tables
-from crownlens.session import new_work_subdir
+from crownlens.session import new_work_subdir, work_dir
 from crownlens.sources.sinks import write_json_report, write_manifest
 
-# Settings of the models that answer deck-scoring requests. They are smaller
-# than the published training runs so that scoring jobs stay interactive.
+# Settings of the models that answer deck-scoring requests when none is saved.
+# They are smaller than the published training runs so that scoring jobs stay interactive.
 SERVING_BOOSTED = {"rounds": 60, "depth": 5, "rate": 0.1, "row_sample": 0.7}
 SERVING_SAMPLE = 200_000
 
 _BUNDLES: dict[str, ModelBundle] = {}
+_TABLES: dict[str, str] = {}
+_VOCABULARIES: dict[str, list[int]] = {}
 
 
-_TABLES: dict[str, tuple[str, list[int], list[str]]] = {}
+def vocabulary(t: Tables) -> list[int]:
+    """Ids of all cards in the clean battles, in order."""
+    if t.version not in _VOCABULARIES:
+        _VOCABULARIES[t.version] = FT.collect_vocabulary(FT.card_vocabulary(t.battles))
+    return _VOCABULARIES[t.version]
+
+
+def _features(t: Tables, battles: DataFrame, name: str) -> DataFrame:
+    """Labelled features of the given battles, written once for each state of the log."""
+    memo = f"{work_dir(t.spark)}:{t.version}:{name}"
+    if memo not in _TABLES:
+        path = f"{new_work_subdir(t.spark, 'features')}/table"
+        FT.build_feature_table(battles, t.lookup, vocabulary(t)).write.parquet(path)
+        _TABLES[memo] = path
+    return t.spark.read.parquet(_TABLES[memo])
 
 
 def training_table(t: Tables) -> tuple[DataFrame, list[int], list[str]]:
-    """The labelled training table of a data folder, its vocabulary and feature names.
+    """Labelled features of every clean battle, their vocabulary and feature names."""
+    return _features(t, t.battles, "all"), vocabulary(t), FT.feature_names(vocabulary(t))
 
-    The table is computed once per data folder and written under the work
-    folder; samples, splits and every model job of the session then read that
-    written table instead of re-deriving features from the raw log. The clean
-    battles are persisted only while the table is built (id check, vocabulary
-    and features read them three times).
-    """
-    spark = t.spark
-    memo = f"{spark.sparkContext.applicationId}:{t.data_dir}"
-    if memo not in _TABLES:
-        battles = t.battles.persist()
-        try:
-            C.assert_unique_key(battles)
-            vocab = FT.collect_vocabulary(FT.card_vocabulary(battles))
-            path = f"{new_work_subdir(spark, 'training-table')}/table"
-            FT.build_feature_table(battles, t.lookup, vocab).write.parquet(path)
-        finally:
-            battles.unpersist()
-        _TABLES[memo] = (path, vocab, FT.feature_names(vocab))
-    path, vocab, names = _TABLES[memo]
-    return spark.read.parquet(path), vocab, names
+
+def sampled_features(t: Tables, n: int, seed: int = 42) -> DataFrame:
+    """Labelled features of a uniform sample of ``n`` battles."""
+    return _features(t, M.sample_rows(t.battles.filter(F.col("target_win").isNotNull()), n, seed), f"{n}-{seed}")
 
 
 def _split(t: Tables, n: int, seed: int = 42) -> tuple[DataFrame, DataFrame, int]:
-    table, _, _ = training_table(t)
-    sample = M.sample_rows(table, n, seed)
-    split = M.stratified_split(sample, "label", 0.2, seed).cache()
+    split = M.stratified_split(sampled_features(t, n, seed), "label", 0.2, seed).cache()
     size = split.count()
     return split.filter(F.col("split") == "train").drop("split"), split.filter(F.col("split") == "test").drop("split"), size
 
@@ -71,15 +72,35 @@ def _key(data_dir: str, kind: str, params: dict, n: int) -> str:
     return hashlib.sha1(raw.encode()).hexdigest()[:16]
 
 
+def saved_models(t: Tables) -> list[dict]:
+    """Path, key and metrics row of every model saved for the present battle log."""
+    try:
+        found = t.spark.read.text(f"{_model_root(t)}/*/manifest").select("value", F.input_file_name().alias("file")).collect()
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return []
+    models = [json.loads(r.value) | {"path": r.file.rsplit("/manifest/", 1)[0]} for r in found]
+    return sorted((m for m in models if "row" in m["metrics"]), key=lambda m: m["path"])
+
+
+def _model_root(t: Tables) -> str:
+    return f"{work_dir(t.spark)}/models/{t.version}"
+
+
+def _loaded(spark: SparkSession, path: str) -> ModelBundle:
+    if path not in _BUNDLES:
+        _BUNDLES[path] = ModelBundle.load(spark, path)
+    return _BUNDLES[path]
+
+
 def train_bundle(spark: SparkSession, data_dir: str, kind: str, params: dict, n: int, threshold: float) -> tuple[ModelBundle, DataFrame]:
-    """Train (or load) a bundle of ``kind`` and return it with its metrics row."""
-    key = f"{spark.sparkContext.applicationId}:{_key(data_dir, kind, params, n)}"
-    if key in _BUNDLES:
-        b = _BUNDLES[key]
-        return b, spark.createDataFrame([b.metrics["row"]], METRICS_SCHEMA)
-    path = f"{new_work_subdir(spark, 'models')}/{kind}-{_key(data_dir, kind, params, n)}"
+    """Train a bundle of ``kind``, or load it if it is saved, and return it with its metrics row."""
     t = Tables(spark, data_dir)
-    table, vocab, names = training_table(t)
+    key = _key(t.version, kind, params, n)
+    for saved in saved_models(t):
+        if saved["metrics"]["key"] == key:
+            return _loaded(spark, saved["path"]), spark.createDataFrame([tuple(saved["metrics"]["row"])], METRICS_SCHEMA)
     train, test, size = _split(t, n)
     fit = {
         "boosted": lambda d: M.train_boosted(d, **params),
@@ -91,9 +112,9 @@ def train_bundle(spark: SparkSession, data_dir: str, kind: str, params: dict, n:
     seconds = time.time() - start
     ev = M.evaluate(M.predict(model, test), threshold).first()
     row = (kind, int(size), float(threshold), float(seconds), ev["accuracy"], ev["f1"], ev["roc_auc"])
-    bundle = ModelBundle(model, kind, vocab, names, {**params, "threshold": threshold}, {"row": row, "evaluation": ev.asDict()})
-    bundle.save(spark, path)
-    _BUNDLES[key] = bundle
+    names = FT.feature_names(vocabulary(t))
+    bundle = ModelBundle(model, kind, vocabulary(t), names, {**params, "threshold": threshold}, {"key": key, "row": row, "evaluation": ev.asDict()})
+    bundle.save(spark, f"{_model_root(t)}/{kind}-{uuid.uuid4().hex}")
     return bundle, spark.createDataFrame([row], METRICS_SCHEMA)
 
 
@@ -103,9 +124,19 @@ METRICS_SCHEMA = (
 )
 
 
-def served_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
-    bundle, _ = train_bundle(spark, data_dir, "boosted", SERVING_BOOSTED, SERVING_SAMPLE, 0.5)
-    return bundle
+def served_bundle(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("boosted", "forest", "logistic"), train: bool = True) -> ModelBundle | None:
+    """The best saved model of the given kinds, by its saved metrics.
+
+    Without one, a small boosted model is trained and saved, or None comes back
+    if ``train`` is off.
+    """
+    saved = [m for m in saved_models(Tables(spark, data_dir)) if m["kind"] in kinds and m["metrics"]["row"][-1] is not None]
+    if saved:
+        best = min(saved, key=lambda m: (-m["metrics"]["row"][-1], M.MODEL_PRIORITY[m["kind"]], m["path"]))
+        return _loaded(spark, best["path"])
+    if not train:
+        return None
+    return train_bundle(spark, data_dir, "boosted", SERVING_BOOSTED, SERVING_SAMPLE, 0.5)[0]
 
 
 def served_logistic(spark: SparkSession, data_dir: str) -> ModelBundle:
@@ -121,27 +152,28 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     table, vocab, names = training_table(t)
     out = new_work_subdir(spark, "feature-table")
-    path = _TABLES[f"{spark.sparkContext.applicationId}:{t.data_dir}"][0]
-    write_manifest(spark, f"{out}/manifest", {"vocabulary": vocab, "features": names, "label": "target_win", "table": path})
-    report = FT.feature_quality_report(FT.assembled_wide_table(t.battles, t.lookup, vocab), table, len(names))
-    write_json_report(report, f"{out}/quality_report")
+    write_manifest(spark, f"{out}/manifest", {"vocabulary": vocab, "features": names, "label": "target_win", "files": table.inputFiles()[:1]})
+    feature_quality_report(spark, data_dir)
     return table
 
 
-def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report on the training table as JSON and return it."""
     t = Tables(spark, data_dir)
     table, vocab, names = training_table(t)
-    return FT.feature_quality_report(FT.assembled_wide_table(t.battles, t.lookup, vocab), table, len(names))
+    report = FT.feature_quality_report(FT.assembled_wide_table(t.battles, t.lookup, vocab), table, len(names))
+    report = spark.createDataFrame(report.collect(), report.schema)
+    write_json_report(report, f"{out_dir or new_work_subdir(spark, 'quality-report')}/report")
+    return report
 
 
 def sample_battles(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
-    table, _, _ = training_table(Tables(spark, data_dir))
-    return M.sample_rows(table, n, seed)
+    return sampled_features(Tables(spark, data_dir), n, seed)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _, _ = training_table(Tables(spark, data_dir))
-    return M.stratified_split(table.select("match_id", "label"), "label", 0.2, 42).select("match_id", "label", "split")
+    battles = Tables(spark, data_dir).battles.filter(F.col("target_win").isNotNull())
+    return M.stratified_split(battles.select("match_id", F.col("target_win").alias("label")), "label", 0.2, 42).select("match_id", "label", "split")
 
 
 def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,22 +196,23 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Metrics of the served model on the held-out split."""
-    bundle = served_bundle(spark, data_dir)
-    _, test, _ = _split(Tables(spark, data_dir), SERVING_SAMPLE)
-    return M.evaluate(M.predict(bundle.model, test), threshold)
+    """Metrics of the serving model on every battle that it wasn't fitted on."""
+    t = Tables(spark, data_dir)
+    bundle, _ = train_bundle(spark, data_dir, "boosted", SERVING_BOOSTED, SERVING_SAMPLE, 0.5)
+    fitted, _, _ = _split(t, SERVING_SAMPLE)
+    rest = t.battles.join(fitted.select("match_id"), "match_id", "left_anti")
+    return M.evaluate(M.predict(bundle.model, FT.build_feature_table(rest, t.lookup, bundle.vocab)), threshold)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle = served_bundle(spark, data_dir)
+    bundle = served_bundle(spark, data_dir, ("boosted", "forest"))
     return spark.createDataFrame(M.feature_importance(bundle.model, bundle.names, 10), "rank int, feature string, importance double")
 
 
 def serving_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out metrics of every model available for serving."""
-    _, boosted = train_bundle(spark, data_dir, "boosted", SERVING_BOOSTED, SERVING_SAMPLE, 0.5)
-    _, logistic = train_bundle(spark, data_dir, "logistic", {"max_iter": 100}, SERVING_SAMPLE, 0.48)
-    return boosted.unionByName(logistic)
+    """The saved metrics of every trained model; without any, of the model trained to serve."""
+    served_bundle(spark, data_dir)
+    return spark.createDataFrame([tuple(m["metrics"]["row"]) for m in saved_models(Tables(spark, data_dir))], METRICS_SCHEMA)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +231,7 @@ def tune_forest_model(spark: SparkSession, data_dir: str, n: int = 500_000, draw
     rows = [(i, s["num_trees"], s["max_depth"], auc) for i, (s, auc) in enumerate(zip(settings, aucs), start=1)]
     best = max(rows, key=lambda r: (r[3], -r[0]))
     model = M.train_forest(train, num_trees=best[1], max_depth=best[2])
-    _, vocab, names = training_table(t)
+    vocab, names = vocabulary(t), FT.feature_names(vocabulary(t))
     ev = M.evaluate(M.predict(model, test)).first()
     path = f"{new_work_subdir(spark, 'models')}/forest-tuned"
     ModelBundle(model, "forest", vocab, names, {"num_trees": best[1], "max_depth": best[2]}, {"evaluation": ev.asDict()}).save(spark, path)
@@ -224,7 +257,7 @@ def tune_boosted_model(spark: SparkSession, data_dir: str, n: int = 500_000, dra
     best = max(rows, key=lambda r: (r[2], -r[0]))
     params = json.loads(best[1])
     model = M.train_boosted(train, **params)
-    _, vocab, names = training_table(t)
+    vocab, names = vocabulary(t), FT.feature_names(vocabulary(t))
     ev = M.evaluate(M.predict(model, test)).first()
     path = f"{new_work_subdir(spark, 'models')}/boosted-tuned"
     ModelBundle(model, "boosted", vocab, names, params, {"evaluation": ev.asDict()}).save(spark, path)

@@ -17,7 +17,9 @@ from crownlens.operators import cleaning as C
 from crownlens.operators import features as FT
 from crownlens.plans.tables import Tables
 from crownlens.sources import requests as RQ
+from crownlens.session import new_work_subdir
 from crownlens.sources.catalog import playable_cards as _playable
+from crownlens.sources.sinks import write_csv, write_json_report, write_parquet
 
 
 # --- cleaning and catalog -------------------------------------------------
@@ -32,9 +34,14 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_battle_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key check row; raises after computing it when the check fails."""
-    check = C.check_battle_keys(Tables(spark, data_dir).battles).cache()
-    row = check.first()
+    """The key check row, written as JSON; fails after that if ids are missing or repeated."""
+    return report_battle_keys(Tables(spark, data_dir).battles, f"{new_work_subdir(spark, 'key-check')}/report")
+
+
+def report_battle_keys(battles: DataFrame, path: str) -> DataFrame:
+    row = C.check_battle_keys(battles).first()
+    check = battles.sparkSession.createDataFrame([row], "rows bigint, distinct_ids bigint, null_ids bigint, passed boolean")
+    write_json_report(check, path)
     if not row["passed"]:
         raise ValueError(f"battle ids are not unique: {row.asDict()}")
     return check
@@ -232,7 +239,16 @@ def _as_of(t: Tables):
     return t.battles.agg(F.to_date(F.max("match_ts")).alias("d")).first()["d"]
 
 
-def refresh_card_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_card_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ranking table as CSV and Parquet and return it."""
+    out = out_dir or new_work_subdir(spark, "card-rankings")
+    table = write_parquet(_rankings(spark, data_dir), f"{out}/table")
+    written = spark.read.parquet(table)
+    write_csv(written, f"{out}/csv")
+    return written
+
+
+def _rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     from crownlens.sources.rankings import clean_rankings
 
     t = Tables(spark, data_dir)
@@ -241,19 +257,19 @@ def refresh_card_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    board, _ = A.ranking_leaderboard(refresh_card_rankings(spark, data_dir), Tables(spark, data_dir).cards)
+    board, _ = A.ranking_leaderboard(_rankings(spark, data_dir), Tables(spark, data_dir).cards)
     return board
 
 
 def ranking_leaderboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, summary = A.ranking_leaderboard(refresh_card_rankings(spark, data_dir), Tables(spark, data_dir).cards)
+    _, summary = A.ranking_leaderboard(_rankings(spark, data_dir), Tables(spark, data_dir).cards)
     return summary
 
 
 def meta_card_count(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     resolved = RQ.resolve_deck_requests(t.requests, t.lookup)
-    return A.meta_card_count(resolved, refresh_card_rankings(spark, data_dir), t.lookup)
+    return A.meta_card_count(resolved, _rankings(spark, data_dir), t.lookup)
 
 
 # --- matchups -------------------------------------------------------------

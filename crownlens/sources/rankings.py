@@ -20,27 +20,24 @@ NUMBER = re.compile(r"[-+]?\d+(?:\.\d+)?")
 
 
 class _Node:
-    __slots__ = ("tag", "attrs", "children", "text")
+    __slots__ = ("tag", "attrs", "children")
 
     def __init__(self, tag: str, attrs: dict):
         self.tag = tag
         self.attrs = attrs
-        self.children: list = []
-        self.text: list[str] = []
+        self.children: list[_Node | str] = []
 
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
 
     def all_text(self) -> str:
-        parts = list(self.text)
-        for c in self.children:
-            parts.append(c.all_text())
-        return "".join(parts)
+        return "".join(c if isinstance(c, str) else c.all_text() for c in self.children)
 
     def walk(self):
         yield self
         for c in self.children:
-            yield from c.walk()
+            if not isinstance(c, str):
+                yield from c.walk()
 
 
 class _TreeBuilder(HTMLParser):
@@ -67,7 +64,7 @@ class _TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data):
-        self.stack[-1].text.append(data)
+        self.stack[-1].children.append(data)
 
 
 def _card_elements(root: _Node) -> list[_Node]:

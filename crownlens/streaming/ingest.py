@@ -6,9 +6,8 @@
   changes nothing.
 - ``stream_clean_battles`` reads raw rows as a Structured Streaming source and
   merges every micro-batch into the same kind of table. Stream progress is in
-  the query's checkpoint folder; the table records the last batch it applied,
-  so a batch replayed after a stop is not applied twice (and would change
-  nothing if it were, since merging is idempotent).
+  the query's checkpoint folder. Merging is idempotent, so a batch replayed
+  after a stop, or by a stream with a new checkpoint folder, changes nothing.
 - ``stream_daily_card_usage`` also keeps a per-day card usage table: after each
   merge it recomputes only the days that batch touched, from the clean table,
   so a battle repeated across batches still counts once and late rows update
@@ -90,11 +89,9 @@ class DailyUsageStore:
             F.col("usage_date").alias("match_date"), "card_id", "card_count", "usage_pct"
         )
 
-    def refresh(self, battles: BattleTableStore, days: list[str], batch_id: int) -> TableState:
+    def refresh(self, battles: BattleTableStore, days: list[str]) -> TableState:
         """Recompute the usage of ``days`` from the clean table and commit."""
         st = self.state()
-        if batch_id <= st.last_batch:
-            return st
         after_days = dict(st.days)
         if days:
             usage = A.daily_card_usage(battles.table_of_days(days)).withColumn("usage_date", F.col("match_date"))
@@ -102,24 +99,21 @@ class DailyUsageStore:
             usage.write.mode("errorifexists").partitionBy("match_date").parquet(f"{self.inner.root}/{out}")
             for d in days:
                 after_days[d] = f"{out}/match_date={d}"
-        after = TableState(st.version + 1, after_days, [], batch_id)
+        after = TableState(st.version + 1, after_days, [])
         self.inner._commit(after)
         return after
 
 
 def _merge_batch(store: BattleTableStore, usage: DailyUsageStore | None):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = store.state()
-        if batch_id <= before.last_batch and (usage is None or batch_id <= usage.state().last_batch):
-            return
         rows = C.validated_rows(batch).persist()
         try:
             days = sorted(r["d"] for r in rows.select(F.date_format("match_ts", "yyyy-MM-dd").alias("d")).distinct().collect())
-            store.merge(rows, batch_id=batch_id)
+            store.merge(rows)
         finally:
             rows.unpersist()
         if usage is not None:
-            usage.refresh(store, days, batch_id)
+            usage.refresh(store, days)
 
     return apply
 

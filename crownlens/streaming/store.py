@@ -5,8 +5,7 @@ The table lives under one root folder on the shared file system:
 - ``data/commit=<id>/match_date=<day>/``: the rows of each day rewritten by
   one commit;
 - ``log/version=<n>/attempt=<id>/``: one JSON line describing the whole table after commit
-  ``n``: the folder that holds each day, the source files applied and the last
-  stream batch applied.
+  ``n``: the folder that holds each day and the source files applied.
 
 A commit writes its day folders first and its log line last, each under a
 fresh id, so nothing is ever overwritten or deleted. A stop before the log line
@@ -40,18 +39,14 @@ class TableState:
     version: int = 0
     days: dict[str, str] = field(default_factory=dict)
     sources: list[str] = field(default_factory=list)
-    last_batch: int = -1
 
     def to_json(self) -> str:
-        return json.dumps(
-            {"version": self.version, "days": self.days, "sources": self.sources, "last_batch": self.last_batch},
-            sort_keys=True,
-        )
+        return json.dumps({"version": self.version, "days": self.days, "sources": self.sources}, sort_keys=True)
 
     @staticmethod
     def from_json(text: str) -> "TableState":
         d = json.loads(text)
-        return TableState(int(d["version"]), dict(d["days"]), list(d["sources"]), int(d["last_batch"]))
+        return TableState(int(d["version"]), dict(d["days"]), list(d["sources"]))
 
 
 def clean_to_typed(battles: DataFrame) -> DataFrame:
@@ -93,7 +88,7 @@ class BattleTableStore:
         """Only the given days of the table, reading just their folders."""
         st = state or self.state()
         kept = {d: p for d, p in st.days.items() if d in set(days)}
-        return self.table(TableState(st.version, kept, st.sources, st.last_batch))
+        return self.table(TableState(st.version, kept, st.sources))
 
     def _schema(self):
         return (
@@ -105,15 +100,13 @@ class BattleTableStore:
 
     # --- writing ------------------------------------------------------------
 
-    def merge(self, validated: DataFrame, sources: list[str] | None = None, batch_id: int | None = None) -> TableState:
+    def merge(self, validated: DataFrame, sources: list[str] | None = None) -> TableState:
         """Merge validated typed rows (``cleaning.validated_rows``) and commit.
 
-        ``sources`` are recorded as applied; ``batch_id`` marks a stream batch,
-        and a batch at or below the last recorded one is skipped.
+        ``sources`` are recorded as applied. Rows that were merged before change
+        nothing, so a batch may be sent again.
         """
         st = self.state()
-        if batch_id is not None and batch_id <= st.last_batch:
-            return st
         # Repeats inside the new rows are folded first, before any shuffle.
         new = C.dedupe_battles(validated).withColumn("_day", F.date_format("match_ts", "yyyy-MM-dd"))
         new = new.persist()
@@ -135,7 +128,7 @@ class BattleTableStore:
         finally:
             new.unpersist()
         applied = sorted(set(st.sources) | set(sources or []))
-        after = TableState(version, days_after, applied, st.last_batch if batch_id is None else batch_id)
+        after = TableState(version, days_after, applied)
         self._commit(after)
         return after
 

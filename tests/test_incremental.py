@@ -41,10 +41,9 @@ def test_later_rival_with_smaller_fields_wins(spark):
     assert len(rows) == 1 and rows[0]["p1_trophies"] == 5100
 
 
-def test_replayed_stream_batch_is_skipped(spark, small_dir):
+def test_rows_merged_again_change_nothing(spark, small_dir):
     raw = spark.read.parquet(os.path.join(small_dir, "battle_log.parquet")).filter(F.col("source_file") < "battles_2024-03-07")
     store = BattleTableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    a = store.merge(C.validated_rows(raw), batch_id=0)
-    b = store.merge(C.validated_rows(raw), batch_id=0)
-    assert a.version == b.version
+    for _ in range(2):
+        store.merge(C.validated_rows(raw))
     assert rows_of(store.table()) == rows_of(C.clean_battles(raw))

@@ -26,10 +26,14 @@ def test_stream_restart_reaches_the_full_rebuild(spark, small_dir):
         raw.filter(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing}/{name}")
     args = (spark, landing, f"{root}/battles", f"{root}/progress", f"{root}/usage")
     stream_clean_battles(*args, files_per_trigger=2).awaitTermination()
-    # the rest of the files arrive while the stream is stopped
-    for name in files[5:]:
+    # more files arrive while the stream is stopped
+    for name in files[5:8]:
         raw.filter(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing}/{name}")
     stream_clean_battles(*args, files_per_trigger=3).awaitTermination()
+    # a stream with a new progress folder counts its batches from 0 again, and still adds what is new
+    for name in files[8:]:
+        raw.filter(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing}/{name}")
+    stream_clean_battles(spark, landing, f"{root}/battles", f"{root}/progress-2", f"{root}/usage", files_per_trigger=6).awaitTermination()
     battles = BattleTableStore(spark, f"{root}/battles").table()
     rebuild = C.clean_battles(raw)
     assert rows_of(battles) == rows_of(rebuild.select(*C.CLEAN_COLUMNS))
