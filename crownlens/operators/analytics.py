@@ -408,3 +408,82 @@ def meta_card_count(requests: DataFrame, rankings: DataFrame, lookup: CardLookup
     return with_total(valid, top_ids).select(
         "query_id", "side", F.size(F.array_intersect(F.array_distinct("cards"), F.col("_top"))).cast("int").alias("meta_cards")
     )
+
+
+def deck_trends(battles: DataFrame, min_matches: int = 50) -> DataFrame:
+    """Daily games and wins of player-1 decks with at least ``min_matches`` games in all."""
+    daily = battles.groupBy(F.to_date("match_ts").alias("match_date"), D.deck_key(F.col("player_cards")).alias("deck_key")).agg(
+        F.count(F.lit(1)).alias("matches_played"), F.sum("target_win").cast("bigint").alias("wins")
+    )
+    decks = daily.groupBy("deck_key").agg(F.sum("matches_played").alias("total")).filter(F.col("total") >= min_matches)
+    # A deck's rank is the number of decks in busier totals plus its place among equals, so no task orders all decks.
+    busier = Window.orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    before = decks.groupBy("total").count().select("total", F.coalesce(F.sum("count").over(busier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("total").orderBy("deck_key"))
+    ranked = decks.withColumn("place", place).join(before, "total").select("deck_key", (F.col("before") + F.col("place")).cast("int").alias("deck_rank"))
+    return daily.join(ranked, "deck_key").select("match_date", "deck_key", "deck_rank", "matches_played", "wins", _pct(F.col("wins"), F.col("matches_played")).alias("win_rate"))
+
+
+def archetype_trends(battles: DataFrame, lookup: CardLookup) -> DataFrame:
+    """Daily share and win rate of each player-1 archetype."""
+    labelled = battles.select(F.to_date("match_ts").alias("match_date"), player_archetypes(battles, lookup, "by_id").alias("archetype"), "target_win")
+    agg = labelled.groupBy("match_date", "archetype").agg(F.count(F.lit(1)).alias("matches"), F.sum("target_win").cast("bigint").alias("wins"))
+    total = F.sum("matches").over(Window.partitionBy("match_date"))
+    return agg.select(
+        "match_date", "archetype", "matches", _pct(F.col("matches"), total).alias("pct"), "wins", _pct(F.col("wins"), F.col("matches")).alias("win_rate")
+    )
+
+
+def player_profiles(battles: DataFrame) -> DataFrame:
+    """Record of every player over both seats: results, rating and favourite deck.
+
+    Battles fold by player and deck before they meet by player, so one busy
+    account costs as many rows as it has decks.
+    """
+    seats = F.array(
+        F.struct(F.col("p1_tag").alias("player_tag"), F.col("p1_trophies").alias("trophies"), F.col("player_cards").alias("cards"), F.col("target_win").cast("bigint").alias("won")),
+        F.struct(F.col("p2_tag").alias("player_tag"), F.col("p2_trophies").alias("trophies"), F.col("opponent_cards").alias("cards"), (1 - F.col("target_win")).cast("bigint").alias("won")),
+    )
+    seen = battles.select("match_ts", F.explode(seats).alias("s")).select("match_ts", "s.*").withColumn("deck_key", D.deck_key(F.col("cards")))
+    by_deck = seen.groupBy("player_tag", "deck_key").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("won").alias("won"),
+        F.min("match_ts").alias("first_ts"),
+        F.max(F.struct("match_ts", "trophies")).alias("last"),
+        F.max("trophies").alias("best"),
+    )
+    favourite = F.min(F.struct((-F.col("games")).alias("order"), "deck_key"))
+    return (
+        by_deck.groupBy("player_tag")
+        .agg(
+            F.sum("games").alias("battles"),
+            F.sum("won").alias("wins"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last").alias("last"),
+            F.max("best").alias("best_trophies"),
+            F.count(F.lit(1)).alias("decks"),
+            favourite.alias("favourite"),
+        )
+        .select(
+            "player_tag", "battles", "wins", _pct(F.col("wins"), F.col("battles")).alias("win_rate"), "first_ts",
+            F.col("last.match_ts").alias("last_ts"), F.col("last.trophies").alias("last_trophies"), "best_trophies", "decks",
+            F.col("favourite.deck_key").alias("favourite_deck"), (-F.col("favourite.order")).alias("favourite_games"),
+        )
+    )
+
+
+def card_pair_effects(battles: DataFrame, min_games: int = 50) -> DataFrame:
+    """How each card fares beside and against every other card, next to its own win rate."""
+    seen = sides(battles).withColumn("card_id", F.explode("cards"))
+    others = {"together": F.array_remove("cards", F.col("card_id")), "against": F.col("opposing_cards")}
+    counted = [
+        seen.select("card_id", "won", F.explode(cards).alias("other_card_id"))
+        .groupBy("card_id", "other_card_id")
+        .agg(F.count(F.lit(1)).alias("games"), F.sum("won").alias("wins"))
+        .select(F.lit(relation).alias("relation"), "*")
+        for relation, cards in others.items()
+    ]
+    pairs = counted[0].union(counted[1]).filter(F.col("games") >= min_games)
+    own = card_win_rates(battles).select("card_id", F.col("win_rate").alias("own_rate"))
+    rate = _pct(F.col("wins"), F.col("games"))
+    return pairs.join(own, "card_id").select("relation", "card_id", "other_card_id", "games", "wins", rate.alias("win_rate"), (rate - F.col("own_rate")).alias("effect"))

@@ -80,6 +80,19 @@ def stratified_split(df: DataFrame, label: str = "label", test: float = 0.2, see
     return inner.unionByName(edge).drop("_h", "_b", "_cut", "_need")
 
 
+#: Rows of a training sample that are worth a task of their own.
+TASK_ROWS = 6_000
+
+
+def spread(sample: DataFrame) -> DataFrame:
+    """A cached training sample in as many partitions as its rows are worth.
+
+    Tree learners run a few jobs for each level of each tree, so on a small
+    sample idle tasks cost more than the work.
+    """
+    return sample.repartition(max(1, -(-sample.count() // TASK_ROWS))).cache()
+
+
 def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn("fv", array_to_vector(F.col(features)))
 
@@ -112,6 +125,7 @@ def boosted_estimator(rounds=500, depth=8, rate=0.03, row_sample=0.7, column_sam
         minInstancesPerNode=int(child_weight),
         minInfoGain=float(gamma),
         lossType="logistic",
+        maxMemoryInMB=1024,
         seed=seed,
     )
 
@@ -119,12 +133,16 @@ def boosted_estimator(rounds=500, depth=8, rate=0.03, row_sample=0.7, column_sam
 def forest_estimator(num_trees=200, max_depth=15, min_leaf=2, seed=42) -> RandomForestClassifier:
     depth = 30 if max_depth is None else int(max_depth)
     return RandomForestClassifier(
-        featuresCol="fv", labelCol="label", weightCol="weight", numTrees=int(num_trees), maxDepth=depth, minInstancesPerNode=int(min_leaf), seed=seed
+        featuresCol="fv", labelCol="label", weightCol="weight", numTrees=int(num_trees), maxDepth=depth, minInstancesPerNode=int(min_leaf), maxMemoryInMB=1024, seed=seed
     )
 
 
 def train_boosted(train: DataFrame, **params) -> PipelineModel:
-    return Pipeline(stages=[boosted_estimator(**{**BOOSTED_DEFAULTS, **params})]).fit(with_vector(train))
+    rows = spread(with_vector(train).select("fv", "label"))
+    try:
+        return Pipeline(stages=[boosted_estimator(**{**BOOSTED_DEFAULTS, **params})]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def train_forest(train: DataFrame, **params) -> PipelineModel:

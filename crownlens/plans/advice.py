@@ -180,7 +180,7 @@ def _explanations(spark: SparkSession, data_dir: str, t: Tables) -> DataFrame:
     )
     j = staged.join(scored.select("query_id", "win_probability"), "query_id").join(attr, "query_id", "left")
     notes = N.explain(F.col("base_ids"), F.col("counter_ids"), F.col("attr_ids"), F.col("win_probability"), F.col("has_opp"))
-    return j.select("query_id", notes.alias("rule_ids")).withColumn("texts", F.transform("rule_ids", N.note_text))
+    return j.select("query_id", notes.alias("rule_ids")).withColumn("texts", F.transform("rule_ids", lambda i: N.note_text(i, lk)))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -388,6 +388,37 @@ def equilibrium_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.equilibrium_mix(payoff_matrix(spark, data_dir, by="date"))
 
 
+def rating_band_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payoff grid of every 1,000-trophy band, with each label's share in the band's equilibrium mix."""
+    from crownlens.operators import strategy as S
+
+    # The grid feeds two steps, and a band has 100 rows, so it is written once.
+    payoff = spark.read.parquet(write_parquet(payoff_matrix(spark, data_dir, by="trophy_band"), f"{new_work_subdir(spark, 'band-payoff')}/table"))
+    mix = S.equilibrium_mix(payoff).withColumnRenamed("archetype", "p_arch")
+    band = F.substring_index("segment", "-", 1).cast("bigint").alias("band")
+    return payoff.join(mix, ["segment", "p_arch"]).select(band, "p_arch", "o_arch", "matches", "wins", "win_rate", "frequency", "tier")
+
+
+# --- trends and records -----------------------------------------------------
+
+
+def deck_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.deck_trends(Tables(spark, data_dir).battles)
+
+
+def archetype_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return A.archetype_trends(t.battles, t.lookup)
+
+
+def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.player_profiles(Tables(spark, data_dir).battles)
+
+
+def card_pair_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.card_pair_effects(Tables(spark, data_dir).battles)
+
+
 # --- confidence -----------------------------------------------------------
 
 
