@@ -215,7 +215,7 @@ def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
     ranges = long.groupBy("feature").agg(F.min("x").alias("lo_all"), F.max("x").alias("hi_all")).withColumn(
         "bins", F.element_at(nbins, F.col("feature"))
     ).withColumn("width", (F.col("hi_all") - F.col("lo_all")) / F.col("bins"))
-    binned = long.join(F.broadcast(ranges), "feature").select(
+    binned = long.join(ranges, "feature").select(
         "feature",
         F.when(F.col("width") == 0, F.lit(0))
         .otherwise(F.least(F.floor((F.col("x") - F.col("lo_all")) / F.col("width")), F.col("bins") - 1))
@@ -256,7 +256,7 @@ def daily_card_usage(battles: DataFrame, card_ids: list[int] | None = None) -> D
     counts = dated.select("match_date", F.explode(slots).alias("card_id")).groupBy("match_date", "card_id").agg(
         F.count(F.lit(1)).alias("card_count")
     )
-    return counts.join(F.broadcast(per_day), "match_date").select(
+    return counts.join(per_day, "match_date").select(
         "match_date", "card_id", "card_count", _pct(F.col("card_count"), F.col("_battles") * 16).alias("usage_pct")
     )
 
@@ -373,7 +373,7 @@ def usage_rankings(battles: DataFrame, cards: DataFrame) -> DataFrame:
     counts = battles.select(F.explode("player_cards").alias("card_id")).groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
     total = battles.agg(F.count(F.lit(1)).alias("_battles"))
     dim = cards.select("card_id", F.col("name").alias("card_name")).dropDuplicates(["card_id"])
-    joined = with_total(counts.join(F.broadcast(dim), "card_id"), total)
+    joined = with_total(counts.join(dim, "card_id"), total)
     rated = joined.select("card_id", "card_name", F.round(_pct(F.col("_n"), F.col("_battles")), 2).alias("usage_rate"))
     return rated.select(
         F.row_number().over(Window.orderBy(F.desc("usage_rate"), "card_id")).cast("int").alias("rank"), "card_id", "card_name", "usage_rate"
@@ -386,7 +386,7 @@ def ranking_leaderboard(rankings: DataFrame, cards: DataFrame, top_n: int = 25)
     dim = cards.select(
         F.lower(F.trim("name")).alias("_k"), "card_id", "elixir", "card_type", "rarity"
     ).dropDuplicates(["_k"])
-    board = top.withColumn("_k", F.lower(F.trim("card_name"))).join(F.broadcast(dim), "_k", "left").select(
+    board = top.withColumn("_k", F.lower(F.trim("card_name"))).join(dim, "_k", "left").select(
         F.col("rank").cast("int"), "card_name", F.col("usage_rate").cast("double"), "card_id", "elixir", "card_type", "rarity"
     )
     summary = rankings.agg(

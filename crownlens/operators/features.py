@@ -48,7 +48,7 @@ def catalog_coverage(vocabulary: DataFrame, cards: DataFrame) -> DataFrame:
         "card_type",
         F.lit(True).alias("_found"),
     ).dropDuplicates(["card_id"])
-    joined = vocabulary.select("card_id").join(F.broadcast(dim), "card_id", "left")
+    joined = vocabulary.select("card_id").join(dim, "card_id", "left")
     if catalog_empty:
         status = F.lit("metadata_not_available_in_source")
     else:

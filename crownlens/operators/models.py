@@ -146,7 +146,11 @@ def train_boosted(train: DataFrame, **params) -> PipelineModel:
 
 
 def train_forest(train: DataFrame, **params) -> PipelineModel:
-    return Pipeline(stages=[forest_estimator(**{**FOREST_DEFAULTS, **params})]).fit(balanced_weights(with_vector(train)))
+    rows = spread(balanced_weights(with_vector(train)).select("fv", "label", "weight"))
+    try:
+        return Pipeline(stages=[forest_estimator(**{**FOREST_DEFAULTS, **params})]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def train_logistic(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
