@@ -178,7 +178,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
         F.xxhash64("signature", F.lit(0), F.shiftrightunsigned("context", 32)), F.xxhash64("signature", F.lit(1), F.col("context").bitwiseAND(0xFFFFFFFF))
     )
     met = stored(windows.join(shared, "signature").select("doc_id", "place", F.explode(sides).alias("meet")), "shared-windows")
-    earliest = met.groupBy("meet").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last")).filter("source_id < last").drop("last")
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    earliest = met.groupBy("meet").agg(first, F.max("doc_id").alias("last")).filter("first.doc_id < last")
+    earliest = earliest.select("meet", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
     pairs = met.join(earliest, "meet").filter("source_id < doc_id").groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_place")).alias("met"))
 
     def intersect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
