@@ -73,21 +73,16 @@ def parse_battle_time(c: Column) -> Column:
     return F.when(c.rlike(TIME_PATTERN), ts)
 
 
-def normalize_nulls(raw: DataFrame) -> DataFrame:
-    """Strip the time and both tags, turning null-like text into NULL."""
-    return raw.withColumns(
-        {name: normalize_null_text(F.col(name)) for name in ["battle_time", "p1_tag", "p2_tag"]}
-    )
-
-
 def parse_deck(slots: list[str]) -> Column:
     """The deck's slot fields as one array of BIGINT, NULL where a slot is not integer text."""
     return F.transform(F.array(*[F.col(c) for c in slots]), parse_integer)
 
 
-def coerce_types(df: DataFrame) -> DataFrame:
+def coerce_types(df: DataFrame, *extra: str | Column) -> DataFrame:
     """Typed battle rows: parsed time, normalised tags, integers and both decks.
 
+    ``extra`` columns come first, as they are.
+
     The typed values are produced by a generator, so later filters run on the
     parsed columns instead of being pushed down and re-parsing every field.
     Each deck is parsed by one array transform rather than eight separate
@@ -103,7 +98,7 @@ def coerce_types(df: DataFrame) -> DataFrame:
         parse_deck(P1_CARDS).alias("player_cards"),
         parse_deck(P2_CARDS).alias("opponent_cards"),
     )
-    return df.select(F.inline(F.array(typed)))
+    return df.select(*extra, F.inline(F.array(typed)))
 
 
 def valid_battles(df: DataFrame) -> DataFrame:
@@ -132,6 +127,27 @@ def valid_decks(df: DataFrame, size: int = CARD_SLOTS) -> DataFrame:
     return df.filter(ok("player_cards") & ok("opponent_cards"))
 
 
+def rejection_reason(size: int = CARD_SLOTS) -> Column:
+    """The first rule that a typed row breaks, or NULL for a valid battle.
+
+    The valid rows are those that ``valid_battles`` and ``valid_decks`` keep.
+    """
+    fields = ["match_ts", "gamemode", "p1_tag", "p2_tag", "p1_trophies", "p2_trophies", "p1_crowns", "p2_crowns"]
+    missing = F.exists("player_cards", lambda c: c.isNull()) | F.exists("opponent_cards", lambda c: c.isNull())
+    for name in fields:
+        missing = missing | F.col(name).isNull()
+    p1, p2 = F.col("p1_crowns"), F.col("p2_crowns")
+    short = [F.size(F.array_distinct(cards)) != size for cards in ("player_cards", "opponent_cards")]
+    return (
+        F.when(missing, "missing_value")
+        .when(~(p1.between(0, 3) & p2.between(0, 3)), "bad_crowns")
+        .when(p1 == p2, "draw")
+        .when((F.col("p1_trophies") < 0) | (F.col("p2_trophies") < 0), "bad_trophies")
+        .when(F.col("p1_tag") == F.col("p2_tag"), "same_player")
+        .when(short[0] | short[1], "bad_deck")
+    )
+
+
 def dedupe_battles(df: DataFrame) -> DataFrame:
     """One row per battle key: the one whose remaining fields are smallest.
 

@@ -178,11 +178,6 @@ def build_feature_table(battles: DataFrame, lookup: CardLookup, vocab: list[int]
     )
 
 
-def dedupe_ids(table: DataFrame) -> DataFrame:
-    """Keep one row per ``match_id`` (a shuffle; skip it when ids are checked unique)."""
-    return table.dropDuplicates(["match_id"])
-
-
 def assembled_wide_table(battles: DataFrame, lookup: CardLookup, vocab: list[int]) -> DataFrame:
     """The assembled table before training preparation, one column per feature.
 

@@ -59,11 +59,6 @@ def archetype_matchups(battles: DataFrame, lookup, min_matches: int = 20) -> Dat
     )
 
 
-def matchup_pivot(matchups: DataFrame) -> DataFrame:
-    """Wide form: one row per player label, one column per opponent label."""
-    return matchups.groupBy("p_arch").pivot("o_arch", R.ARCHETYPES).agg(F.first("win_rate"))
-
-
 def payoff_matrix(battles: DataFrame, lookup, by: str | None = None) -> DataFrame:
     """Full 10 x 10 grid of player-1 win rates per segment; unseen cells get NULL."""
     lab = labelled_battles(battles, lookup, by).filter((F.col("p_arch") != "Unknown") & (F.col("o_arch") != "Unknown"))

@@ -221,10 +221,6 @@ def usage_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.usage_rankings(t.battles, t.cards)
 
 
-def player_deck_keys(df: DataFrame, col: str = "player_cards") -> DataFrame:
-    return df.withColumn("deck_key", D.deck_key(F.col(col)))
-
-
 # --- outside rankings -----------------------------------------------------
 
 
@@ -242,34 +238,34 @@ def _as_of(t: Tables):
 def refresh_card_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ranking table as CSV and Parquet and return it."""
     out = out_dir or new_work_subdir(spark, "card-rankings")
-    table = write_parquet(_rankings(spark, data_dir), f"{out}/table")
+    table = write_parquet(card_rankings(Tables(spark, data_dir)), f"{out}/table")
     written = spark.read.parquet(table)
     write_csv(written, f"{out}/csv")
     return written
 
 
-def _rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_rankings(t: Tables) -> DataFrame:
+    """The outside feed's rankings, or those of the battles if it has none."""
     from crownlens.sources.rankings import clean_rankings
 
-    t = Tables(spark, data_dir)
     fallback = A.usage_rankings(t.battles, t.cards)
     return clean_rankings(t.raw("ranking_feed"), fallback, _as_of(t))
 
 
 def ranking_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    board, _ = A.ranking_leaderboard(_rankings(spark, data_dir), Tables(spark, data_dir).cards)
+    board, _ = A.ranking_leaderboard(card_rankings(Tables(spark, data_dir)), Tables(spark, data_dir).cards)
     return board
 
 
 def ranking_leaderboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, summary = A.ranking_leaderboard(_rankings(spark, data_dir), Tables(spark, data_dir).cards)
+    _, summary = A.ranking_leaderboard(card_rankings(Tables(spark, data_dir)), Tables(spark, data_dir).cards)
     return summary
 
 
 def meta_card_count(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     resolved = RQ.resolve_deck_requests(t.requests, t.lookup)
-    return A.meta_card_count(resolved, _rankings(spark, data_dir), t.lookup)
+    return A.meta_card_count(resolved, card_rankings(Tables(spark, data_dir)), t.lookup)
 
 
 # --- matchups -------------------------------------------------------------
@@ -431,3 +427,10 @@ def support_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rank").cast("bigint").alias("row_id"), F.col("matches_played").alias("games"), F.lit(None).cast("bigint").alias("decks")
     )
     return label(decks, "games", "decks")
+
+
+def deck_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decks grouped by single-card swaps, with each family's record."""
+    from crownlens.operators.families import deck_families as families
+
+    return families(Tables(spark, data_dir).battles)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CARD_SLOTS = 8
@@ -23,28 +24,22 @@ RAW_SCHEMA_WITH_SOURCE = T.StructType(
 )
 
 
-def read_battle_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless daily log files (a path or glob) as all-string rows.
+def read_battle_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Read all headerless log files below ``path`` as all-string rows.
 
-    Each row carries the name of the file it came from in ``source_file``.
-    Fails when the path matches no file.
+    Quoted fields may hold commas, doubled quotes and line breaks. Each row
+    carries its log's name in ``source_file``: that of the file or, where a log
+    is a folder of parts named like a file (``battles_2024-03-05.csv/part-0``),
+    that of the folder. Such files can't be split, so large logs should come
+    in parts.
     """
-    from pyspark.sql import functions as F
-
-    df = (
+    lines = (
         spark.read.schema(RAW_SCHEMA)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
+        .options(header="false", quote='"', escape='"', multiLine="true", lineSep=line_end, recursiveFileLookup="true")
         .csv(path)
     )
-    return df.withColumn(
-        "source_file", F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1)
-    )
-
-
-def read_battle_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw battle rows already stored as a Parquet table of strings."""
-    return spark.read.parquet(path)
+    log = F.regexp_extract("_metadata.file_path", r"([^/]+\.csv[^/]*)(/[^/]+)?$", 1)
+    return lines.withColumn("source_file", F.when(log != "", log).otherwise(F.col("_metadata.file_name")))
 
 
 def spread_splits(df: DataFrame) -> DataFrame:
