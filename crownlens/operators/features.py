@@ -166,15 +166,15 @@ def feature_array(df: DataFrame, vocab: list[int], fill_nulls: bool = True, with
     return F.concat(_flags(F.col("player_cards"), vocab), opp_flags, F.array(*scalars))
 
 
-def build_feature_table(battles: DataFrame, lookup: CardLookup, vocab: list[int]) -> DataFrame:
-    """One labelled row per battle: ``match_id, label, features``.
+def build_feature_table(battles: DataFrame, lookup: CardLookup, vocab: list[int], *extra: str) -> DataFrame:
+    """One labelled row per battle: ``match_id, label, features`` and any ``extra`` columns.
 
     NULL features become 0 and rows without a label are dropped. The battle id
     is never a feature.
     """
     staged = raw_feature_columns(battles.filter(F.col("target_win").isNotNull()), lookup)
     return staged.select(
-        "match_id", F.col("target_win").cast("tinyint").alias("label"), feature_array(staged, vocab).alias("features")
+        "match_id", F.col("target_win").cast("tinyint").alias("label"), feature_array(staged, vocab).alias("features"), *extra
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,13 @@ from crownlens.operators import models as M
 from crownlens.operators import notes as N
 from crownlens.operators import recommend as RC
 from crownlens.operators.matchups import estimate_win_rate, similar_decks as similar
-from crownlens.operators.serving import deck_features, score_decks, score_from_history
+from crownlens.operators.serving import ModelBundle, deck_features, score_decks, score_from_history
 from crownlens.plans import modeling as MD
 from crownlens.plans.tables import Tables
 from crownlens.sources import requests as RQ
 from crownlens.session import new_work_subdir
 from crownlens.sources.catalog import playable_cards
-from crownlens.sources.sinks import write_parquet
+from crownlens.sources.sinks import stored, write_parquet
 
 
 def _pairs(t: Tables) -> DataFrame:
@@ -116,8 +118,30 @@ def model_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _attribution_rows(spark: SparkSession, data_dir: str, t: Tables) -> DataFrame:
     bundle = MD.served_bundle(spark, data_dir, ("boosted", "logistic"))
-    feats = deck_features(_pairs(t).select("query_id", "player_cards", "opponent_cards"), t.lookup, bundle.vocab)
-    return AT.attributions(feats.select(F.col("query_id").alias("row_id"), "features"), bundle)
+    return AT.attributions(_request_features(t, bundle), bundle)
+
+
+def _request_features(t: Tables, bundle: ModelBundle) -> DataFrame:
+    pairs = _pairs(t).select(F.col("query_id").alias("row_id"), "player_cards", "opponent_cards")
+    return deck_features(pairs, t.lookup, bundle.vocab).select("row_id", "features")
+
+
+def compare_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each published model relies on over all scored requests, with its expected and mean output."""
+    t = Tables(spark, data_dir)
+    return _compared(t, [MD.published_bundle(spark, data_dir, kind)[0] for kind in ("logistic", "forest", "boosted")])
+
+
+def _compared(t: Tables, bundles: list[ModelBundle]) -> DataFrame:
+    parts = []
+    for bundle in bundles:
+        rows = stored(_request_features(t, bundle), "explained-rows")
+        p = F.col("probability_1")
+        output = p if bundle.kind == "forest" else F.ln(p / (1 - p))
+        mean = M.predict(bundle.model, rows).agg(F.avg(output)).first()[0]
+        compared = AT.compare_attributions(AT.attributions(rows, bundle).withColumn("model_name", F.lit(bundle.kind)))
+        parts.append(compared.withColumn("mean_output", F.lit(mean).cast("double")))
+    return reduce(DataFrame.union, parts)
 
 
 def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,3 +258,23 @@ def advise_deck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.join(notes, "query_id", "left").join(swap_lists, "query_id", "left")
     advice = out.select("query_id", "error", "win_probability", "history_win_rate", "history_confidence", "confidence", "notes", "swaps")
     return spark.read.parquet(write_parquet(advice, f"{new_work_subdir(spark, 'deck-advice')}/table"))
+
+
+def advise_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, verdict, confidence and notes for every valid deck from past battles alone."""
+    t = Tables(spark, data_dir)
+    # The deck rides along in the id, so that requests with the same id stay apart.
+    decks = _sides(t).filter(F.col("side") == "player").withColumn("query_id", F.struct("query_id", "cards"))
+    rate = F.col("win_rate")
+    estimates = estimate_win_rate(decks, A.popular_decks(t.battles, t.lookup)).select(
+        "query_id.*", rate, "matches", "source",
+        F.when(F.abs(rate - 50) < 1, "even").when(rate > 50, "favourable").otherwise("unfavourable").alias("verdict"),
+        F.lit(0).alias("model_count"),
+        F.lit(None).cast("double").alias("spread"),
+        (F.lit(2.0) * F.abs(rate / 100 - 0.5)).alias("probability_confidence"),
+        F.col("confidence").alias("history_label"),
+    )
+    ids, texts = N.history_notes(F.col("cards"), F.col("source"), t.lookup)
+    return CF.hybrid_confidence(estimates).select(
+        "query_id", "win_rate", "matches", "source", "verdict", F.col("label").alias("confidence"), ids.alias("rule_ids"), texts.alias("texts")
+    )

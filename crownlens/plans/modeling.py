@@ -22,7 +22,7 @@ from crownlens.operators import models as M
 from crownlens.operators.serving import ModelBundle
 from crownlens.plans.tables import Tables
 from crownlens.session import new_work_subdir, work_dir
-from crownlens.sources.sinks import write_json_report, write_manifest
+from crownlens.sources.sinks import stored, write_json_report, write_manifest
 
 # Settings of the models that answer deck-scoring requests when none is saved.
 # They are smaller than the published training runs so that scoring jobs stay interactive.
@@ -176,18 +176,30 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.stratified_split(battles.select("match_id", F.col("target_win").alias("label")), "label", 0.2, 42).select("match_id", "label", "split")
 
 
+#: Settings, sample size and decision threshold of the published models.
+PUBLISHED = {
+    "boosted": (M.BOOSTED_DEFAULTS, 1_000_000, 0.5),
+    "forest": (M.FOREST_DEFAULTS, 500_000, 0.5),
+    "logistic": ({"max_iter": 1000}, 500_000, 0.48),
+}
+
+
+def published_bundle(spark: SparkSession, data_dir: str, kind: str) -> tuple[ModelBundle, DataFrame]:
+    """The published model of a kind and its metrics row, trained unless it is saved."""
+    params, n, threshold = PUBLISHED[kind]
+    return train_bundle(spark, data_dir, kind, dict(params), n, threshold)
+
+
 def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics = train_bundle(spark, data_dir, "boosted", dict(M.BOOSTED_DEFAULTS), 1_000_000, 0.5)
-    return metrics
+    return published_bundle(spark, data_dir, "boosted")[1]
 
 
 def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics = train_bundle(spark, data_dir, "logistic", {"max_iter": 1000}, 500_000, 0.48)
-    return metrics
+    return published_bundle(spark, data_dir, "logistic")[1]
 
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle, metrics = train_bundle(spark, data_dir, "forest", dict(M.FOREST_DEFAULTS), 500_000, 0.5)
+    bundle, metrics = published_bundle(spark, data_dir, "forest")
     top = M.feature_importance(bundle.model, bundle.names, 10)
     spark.createDataFrame(top, "rank int, feature string, importance double").coalesce(1).write.json(
         f"{bundle.path}/top_features"
@@ -204,6 +216,42 @@ def evaluate_model(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
     return M.evaluate(M.predict(bundle.model, FT.build_feature_table(rest, t.lookup, bundle.vocab)), threshold)
 
 
+def backtest_win_model(spark: SparkSession, data_dir: str, test_days: int = 2, **settings) -> DataFrame:
+    """Train the published model on earlier days, save it, and score the last ``test_days`` dates with the reloaded one.
+
+    Card vocabulary and sample come from earlier battles alone. Returns one row
+    of figures for each test date; fails if no date precedes them. ``settings``
+    replace those of the published model.
+    """
+    t = Tables(spark, data_dir)
+    dated = t.battles.withColumn("match_date", F.to_date("match_ts"))
+    dates = [r.match_date for r in dated.select("match_date").distinct().orderBy(F.desc("match_date")).limit(test_days + 1).collect()]
+    if len(dates) <= test_days:
+        raise ValueError(f"no battles before the last {test_days} dates")
+    earlier, later = (dated.filter(c) for c in (F.col("match_date") < dates[-2], F.col("match_date") >= dates[-2]))
+    defaults, n, threshold = PUBLISHED["boosted"]
+    params = {**defaults, **settings}
+    vocab = FT.collect_vocabulary(FT.card_vocabulary(earlier))
+    sample = stored(FT.build_feature_table(M.sample_rows(earlier, n), t.lookup, vocab), "backtest-sample")
+    path = f"{new_work_subdir(spark, 'backtest')}/model"
+    ModelBundle(M.train_boosted(sample, **params), "boosted", vocab, FT.feature_names(vocab), params).save(spark, path)
+    return backtest_figures(later, ModelBundle.load(spark, path), t, threshold)
+
+
+def backtest_figures(battles: DataFrame, bundle: ModelBundle, t: Tables, threshold: float = 0.5) -> DataFrame:
+    """How a saved model's probabilities compare with the outcomes on each ``match_date``."""
+    features = FT.build_feature_table(battles, t.lookup, bundle.vocab, "match_date")
+    scored = stored(M.predict(bundle.model, features).select("match_date", "label", "probability_1"), "backtest-scores")
+    means = scored.groupBy("match_date").agg(F.count("*").alias("n"), F.avg("label").alias("won"), F.avg("probability_1").alias("p")).collect()
+    rows = []
+    for day in sorted(means):
+        ev = M.evaluate(scored.filter(F.col("match_date") == day.match_date), threshold).first()
+        rows.append((*day, ev.accuracy, ev.f1, ev.roc_auc))
+    return t.spark.createDataFrame(
+        rows, "match_date date, battles bigint, actual_win_rate double, mean_probability double, accuracy double, f1 double, roc_auc double"
+    )
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = served_bundle(spark, data_dir, ("boosted", "forest"))
     return spark.createDataFrame(M.feature_importance(bundle.model, bundle.names, 10), "rank int, feature string, importance double")
