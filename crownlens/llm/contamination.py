@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crownlens.llm.shingles import FOLD, mixed, text_shingles
-from crownlens.llm.storage import small_batches, stored, unused
+from crownlens.llm.storage import small_batches, unused
+from crownlens.sources.sinks import stored
 
 SHINGLE = 5
 SAMPLE, SAMPLE_NEEDED = 16, 6

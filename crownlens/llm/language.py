@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from crownlens.llm.recurrent import Adam, ByteTagger
 from crownlens.llm.sampling import held_out, sample_ids
-from crownlens.llm.storage import small_batches, stored, unused
+from crownlens.llm.storage import small_batches, unused
+from crownlens.sources.sinks import stored
 
 SPAN = 64
 UNDETERMINED = "und"

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crownlens.llm.shingles import mixed, text_shingles, word_spans
-from crownlens.llm.storage import small_batches, stored, unused
+from crownlens.llm.storage import small_batches, unused
+from crownlens.sources.sinks import stored
 
 SHINGLE = 5
 SEEDS = np.random.default_rng(77).integers(0, 2**64, 8, dtype=np.uint64)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from crownlens.llm.recurrent import Adam
 from crownlens.llm.sampling import held_out, sample_ids
-from crownlens.llm.storage import small_batches, stored
+from crownlens.llm.storage import small_batches
+from crownlens.sources.sinks import stored
 
 #: Bytes in a filter, in a chunk, and from one chunk's start to the next one's.
 WIDTH, CHUNK, STEP = 6, 256, 240

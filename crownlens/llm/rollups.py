@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crownlens.llm.storage import small_batches, stored
+from crownlens.llm.storage import small_batches
 from crownlens.llm.subwords import loaded
+from crownlens.sources.sinks import stored
 
 GROUP = ["source", "lang", "tokenizer"]
 COUNTS = ["documents", "tokens"]

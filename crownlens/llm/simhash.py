@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crownlens.llm.components import connected_components
 from crownlens.llm.runs import run_bounds, whole_runs
-from crownlens.llm.storage import small_batches, stored, unused
+from crownlens.llm.storage import small_batches, unused
+from crownlens.operators.components import connected_components
+from crownlens.sources.sinks import stored
 
 #: Reference fingerprints whose distances are tabulated.
 PIVOTS = np.random.default_rng(2024).integers(0, 2**64, 16, dtype=np.uint64)

@@ -1,31 +1,9 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Column names and batch sizes for steps over whole documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from crownlens.session import new_work_subdir
-
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame under the shared work folder and return it reread.
-
-    Later steps read the files, so expensive columns are computed once and a
-    lost executor costs a reread. The shuffle files behind the table go once it
-    is written.
-    """
-    spark = df.sparkSession
-    path = new_work_subdir(spark, name)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.select("*").write.parquet(path)  # a query follows the setting under which it is built
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def unused(df: DataFrame, name: str) -> str:
     """A column name like ``name`` that the DataFrame doesn't have in any case."""

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as schema
 
-from crownlens.llm.storage import small_batches, stored
+from crownlens.llm.storage import small_batches
+from crownlens.sources.sinks import stored
 
 #: Characters in a chunk; one with no word start in reach can be twice as long.
 CHUNK = 1 << 14
