@@ -11,7 +11,7 @@ their intervals, are candidate passages, and shingles of both sides decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ REACH = 20
 GAP = 10
 
 
-def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def _sliding(x: np.ndarray, width: int, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``pick`` over all runs of ``width`` columns, by doubling."""
     size = 1
     while 2 * size <= width:
@@ -142,10 +142,50 @@ def _pieces(marked: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(at[np.r_[0, cut + 1]].tolist(), at[np.r_[cut, len(at) - 1]].tolist()))
 
 
+def _ranges(values: np.ndarray, marked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """All stretches that begin and end with a run of marked values.
+
+    Yields each first place with all last places, and how many distinct values
+    and distinct marked ones lie between.
+    """
+    order = np.argsort(values, kind="stable")
+    same = values[order[1:]] == values[order[:-1]]
+    before = np.full(len(values), -1)
+    before[order[1:][same]] = order[:-1][same]
+    edges = np.diff(np.r_[False, marked, False].astype(np.int8))
+    ends = np.flatnonzero(edges == -1) - 1
+    for first in np.flatnonzero(edges == 1).tolist():
+        new = before[first:] < first
+        last = ends[ends >= first]
+        yield first, last, np.cumsum(new)[last - first], np.cumsum(new & marked[first:])[last - first]
+
+
+def _closest(mine: np.ndarray, source: np.ndarray) -> float:
+    """The highest similarity of a set of shingles to that of any stretch of ``source``."""
+    best, marked = 0.0, np.isin(source, mine)
+    for c, d in _pieces(marked):
+        for _, _, distinct, both in _ranges(source[c : d + 1], marked[c : d + 1]):
+            best = max(best, float((both / (len(mine) + distinct - both)).max()))
+    return best
+
+
+def run_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` shingles, in order."""
+    if len(shingles) < width:
+        return np.zeros(0, np.uint64)
+    return _sliding(shingles[None, :].astype(np.uint64), width, lambda a, b: mixed(a + mixed(b ^ SEEDS[0])))[0]
+
+
 def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: float) -> list[tuple[int, int, float]]:
-    """Stretches of ``own`` whose shingle sets equal a stretch of ``source`` up to ``similarity``."""
+    """Stretches of ``own`` whose shingle sets equal a stretch of ``source`` up to ``similarity``.
+
+    Where a stretch with all its gaps is too different, parts between gaps
+    count, those first that hold most shared shingles beyond the others. A run of ``width`` shingles that
+    ``source`` holds as it is always lies in a stretch.
+    """
     out = []
-    for a, b in _pieces(np.isin(own, source)):
+    marked = np.isin(own, source)
+    for a, b in _pieces(marked):
         if b - a + 1 < width:
             continue
         mine = np.unique(own[a : b + 1])
@@ -156,6 +196,21 @@ def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: f
             best = max(best, both / (len(mine) + len(other) - both))
         if best >= similarity:
             out.append((a, b, best))
+            continue
+        parts = []
+        for first, last, distinct, shared in _ranges(own[a : b + 1], marked[a : b + 1]):
+            fits = (last - first + 1 >= width) & (shared >= similarity * distinct)
+            parts += zip((distinct - 2 * shared)[fits].tolist(), [a + first] * int(fits.sum()), (a + last[fits]).tolist())
+        taken: list[tuple[int, int, float]] = []
+        for _, c, d in sorted(parts):
+            if all(d < p or c > q for p, q, _ in taken) and (close := _closest(np.unique(own[c : d + 1]), source)) >= similarity:
+                taken.append((c, d, close))
+        out += sorted(taken)
+    exact = np.flatnonzero(np.isin(run_hashes(own, width), run_hashes(source, width)))
+    for run in np.split(exact, np.flatnonzero(np.diff(exact) > 1) + 1) if len(exact) else []:
+        c, d = int(run[0]), int(run[-1]) + width - 1
+        if not any(p <= c and d <= q for p, q, _ in out):
+            out.append((c, d, 1.0))
     return out
 
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from crownlens.llm.passages import compact_windows, cut_repeated_passages, repeated_passages
+from crownlens.llm.passages import compact_windows, cut_repeated_passages, repeated_passages, shared_pieces
 
 
 def test_windows_cover_each_run_exactly_once():
@@ -21,6 +21,17 @@ def test_recurring_hashes_give_few_windows():
     assert len(compact_windows(np.full(1000, 7, np.uint64), 10)[0]) == 100
 
 
+def test_exact_runs_count_whatever_else_matches_near_them():
+    passage, phrase = np.arange(46), np.array([900])
+    own = np.r_[np.arange(100, 130), passage, np.arange(200, 210), phrase, np.arange(300, 330)]
+    source = np.r_[passage, np.arange(400, 410), phrase, np.arange(500, 520)]
+    assert shared_pieces(own, source, 46, 0.8) == [(30, 75, 1.0)]
+    # An edited passage stays whole when only the text behind it is too different.
+    edited = np.r_[np.arange(40), np.arange(600, 605), np.arange(45, 90)]
+    got = shared_pieces(np.r_[edited, np.arange(700, 710), phrase, np.arange(710, 720), 901], np.r_[np.arange(90), np.arange(800, 810), phrase, np.arange(810, 820), 901], 46, 0.8)
+    assert [(a, b) for a, b, _ in got] == [(0, 89)] and got[0][2] == 85 / 95
+
+
 def words(rng, n):
     return ["".join(rng.choices("abcdefghij", k=rng.randint(3, 7))) for _ in range(n)]
 
