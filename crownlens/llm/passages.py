@@ -74,7 +74,7 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 def _windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
     """Rows ``doc_id, signature, place, context`` for all windows of all texts.
 
-    ``place`` packs centre, steps to the left and to the right; ``context``
+    ``place`` packs centre, the hash's number, steps to the left and to the right; ``context``
     the shingles ``REACH`` before and after the centre.
     """
 
@@ -86,11 +86,11 @@ def _windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
                 if len(shingles) < width:
                     continue
                 around = np.concatenate([np.zeros(REACH, np.uint64), shingles, np.zeros(REACH, np.uint64)])
-                for seed in SEEDS[:hashes]:
+                for number, seed in enumerate(SEEDS[:hashes]):
                     h = mixed(shingles ^ seed)
                     c, left, right = compact_windows(h, width)
                     context = (around[c] & np.uint64(0xFFFFFFFF00000000)) | (around[c + 2 * REACH] >> np.uint64(32))
-                    parts.append((h[c], c << 16 | left << 8 | right, context))
+                    parts.append((h[c], c << 20 | number << 16 | left << 8 | right, context))
                     ids.append((key, len(c)))
             if parts:
                 signature, place, context = (np.concatenate(x) for x in zip(*parts))
@@ -107,12 +107,13 @@ def agreeing_runs(places: np.ndarray, sources: np.ndarray, width: int, least: in
 
     A window covers the runs of ``width`` shingles that lie in it and hold its
     centre, an interval of starting points. Where ``least`` hashes cover a
-    start, the run is a candidate. Returns first and last shingle of merged
+    start, the run is a candidate; equal windows of several hashes, as in a text
+    that repeats one word, count for each. Returns first and last shingle of merged
     runs and of the source's counterpart, with a margin for ends that fewer
     hashes saw.
     """
     places, at = np.unique(places, return_index=True)
-    centre, left, right, source = places >> 16, places >> 8 & 255, places & 255, sources[at] >> 16
+    centre, left, right, source = places >> 20, places >> 8 & 255, places & 255, sources[at] >> 20
     lo, hi = centre - np.minimum(left, width - 1), np.minimum(centre, centre + right - width + 1)
     points = np.r_[lo, hi + 1]
     order = np.argsort(points, kind="stable")
@@ -160,12 +161,13 @@ def _ranges(values: np.ndarray, marked: np.ndarray) -> Iterator[tuple[int, np.nd
         yield first, last, np.cumsum(new)[last - first], np.cumsum(new & marked[first:])[last - first]
 
 
-def _closest(mine: np.ndarray, source: np.ndarray) -> float:
-    """The highest similarity of a set of shingles to that of any stretch of ``source``."""
+def _closest(mine: np.ndarray, source: np.ndarray, least: float) -> float:
+    """The highest similarity of a set of shingles to that of any stretch of ``source`` with ``least`` shingles or more."""
     best, marked = 0.0, np.isin(source, mine)
     for c, d in _pieces(marked):
-        for _, _, distinct, both in _ranges(source[c : d + 1], marked[c : d + 1]):
-            best = max(best, float((both / (len(mine) + distinct - both)).max()))
+        for first, last, distinct, both in _ranges(source[c : d + 1], marked[c : d + 1]):
+            similar = np.where(last - first + 1 >= least, both / (len(mine) + distinct - both), 0.0)
+            best = max(best, float(similar.max()))
     return best
 
 
@@ -184,6 +186,8 @@ def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: f
     ``source`` holds as it is always lies in a stretch.
     """
     out = []
+    # Where words repeat, a few shingles can make an equal set; a passage has its length too.
+    least = similarity * width
     marked = np.isin(own, source)
     for a, b in _pieces(marked):
         if b - a + 1 < width:
@@ -191,6 +195,8 @@ def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: f
         mine = np.unique(own[a : b + 1])
         best = 0.0
         for c, d in _pieces(np.isin(source, mine)):
+            if d - c + 1 < least:
+                continue
             other = np.unique(source[c : d + 1])
             both = len(np.intersect1d(mine, other, assume_unique=True))
             best = max(best, both / (len(mine) + len(other) - both))
@@ -203,7 +209,7 @@ def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: f
             parts += zip((distinct - 2 * shared)[fits].tolist(), [a + first] * int(fits.sum()), (a + last[fits]).tolist())
         taken: list[tuple[int, int, float]] = []
         for _, c, d in sorted(parts):
-            if all(d < p or c > q for p, q, _ in taken) and (close := _closest(np.unique(own[c : d + 1]), source)) >= similarity:
+            if all(d < p or c > q for p, q, _ in taken) and (close := _closest(np.unique(own[c : d + 1]), source, least)) >= similarity:
                 taken.append((c, d, close))
         out += sorted(taken)
     exact = np.flatnonzero(np.isin(run_hashes(own, width), run_hashes(source, width)))

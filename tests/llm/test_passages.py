@@ -73,3 +73,10 @@ def test_cutting_keeps_the_first_holder_and_clean_rows(spark):
     want = {(r[0], r[1], r[2]) for r in rows if r[0] != 3 and r[1] != rows[1][1]} | {(2, "one two  three", 14)}
     assert got == want
     assert repeated_passages(docs.limit(0)).count() == 0 == cut_repeated_passages(docs.limit(0)).count()
+
+
+def test_finds_a_repeated_word_that_several_documents_hold(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(words(rng, 70 + 9 * i) + ["same"] * n + words(rng, 80))) for i, n in enumerate((60, 60, 20, 400))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.words, r.source_id) for r in found} == {(1, 79, 60, 0), (3, 97, 400, 0)}
