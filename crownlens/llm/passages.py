@@ -29,6 +29,7 @@ SEEDS = np.random.default_rng(77).integers(0, 2**64, 8, dtype=np.uint64)
 REACH = 20
 #: Unmatched shingles in a row that a passage may hold: two changed words up to five apart leave no more.
 GAP = 10
+_RUN = "doc_id long, source_id long, a long, b long, source_a long, source_b long"
 
 
 def _sliding(x: np.ndarray, width: int, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -220,41 +221,52 @@ def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: f
     return out
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, hashes: int = 4, agree: int = 2) -> DataFrame:
-    """Passages of at least ``min_words`` words that a document shares with an earlier one.
+def _run_keys(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
+    """Rows ``doc_id, key, at`` for the runs of ``width`` shingles in each document's windows.
 
-    Two passages match if the Jaccard similarity of their five-word shingle
-    sets is ``similarity`` or more; case and punctuation don't count. Returns
-    one row per passage and source: ``doc_id``, ``text_hash`` (of the row's
-    text, for repeated ids), ``first_word`` (from 0), ``words``, ``source_id`` (a
-    document with a smaller id that holds the passage) and ``similarity``. Rows without id or text, texts
-    under ``min_words`` words and passages that recur in one document only
-    give no row. Other columns are ignored.
+    One key is the hash of the whole run. Others join two shingles near its
+    ends, which an edited run still has; two distances allow for a word more or less.
     """
-    width = min_words - SHINGLE + 1
-    docs = small_batches(docs).select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    windows = stored(_windows(docs, width, hashes), "windows")
-    shared = windows.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("signature")
-    # A window meets the earliest document that has its signature in the same context, so links grow with the windows, not their pairs.
-    sides = F.array(
-        F.xxhash64("signature", F.lit(0), F.shiftrightunsigned("context", 32)), F.xxhash64("signature", F.lit(1), F.col("context").bitwiseAND(0xFFFFFFFF))
-    )
-    met = stored(windows.join(shared, "signature").select("doc_id", "place", F.explode(sides).alias("meet")), "shared-windows")
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    earliest = met.groupBy("meet").agg(first, F.max("doc_id").alias("last")).filter("first.doc_id < last")
-    earliest = earliest.select("meet", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
-    pairs = met.join(earliest, "meet").filter("source_id < doc_id").groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_place")).alias("met"))
 
-    def intersect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc, source, links in zip(frame.doc_id, frame.source_id, frame.met):
-                places = np.array([x["place"] for x in links], np.int64)
-                sources = np.array([x["source_place"] for x in links], np.int64)
-                rows += [(doc, source, *run) for run in agreeing_runs(places, sources, width, agree)]
-            yield pd.DataFrame(rows, columns=["doc_id", "source_id", "a", "b", "source_a", "source_b"]).astype("int64")
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+                shingles, places = text_shingles(text, SHINGLE), np.array(places, np.int64)
+                whole = run_hashes(shingles, width)
+                if not len(whole):
+                    continue
+                centre, left, right = places >> 20, places >> 8 & 255, places & 255
+                lo, hi = centre - np.minimum(left, width - 1), np.minimum(centre, centre + right - width + 1)
+                fits = (lo <= hi) & (lo >= 0) & (hi < len(whole))
+                edges = np.zeros(len(shingles) + 1, np.int64)
+                np.add.at(edges, lo[fits], 1)
+                np.add.at(edges, hi[fits] + 1, -1)
+                starts = np.flatnonzero(np.cumsum(edges)[: len(whole)])
+                keys, at = [whole[starts]], [starts]
+                near = np.unique(starts[:, None] + np.arange(2 * SHINGLE))
+                for apart in (width - 2 * SHINGLE, width - 2 * SHINGLE + 1):
+                    if apart > 0:
+                        begin = near[near + apart < len(shingles)]
+                        keys.append(mixed(shingles[begin] + mixed(shingles[begin + apart] ^ SEEDS[1])))
+                        at.append(begin)
+                key, place = np.concatenate(keys), np.concatenate(at)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), doc, np.int64)), pa.array(key.view(np.int64)), pa.array(place)], ["doc_id", "key", "at"])
+
+    return docs.join(windows, "doc_id").select("doc_id", F.col("text").cast("binary"), "places").mapInArrow(emit, "doc_id long, key long, at long")
+
+
+def joined_runs(met: np.ndarray, width: int) -> list[tuple[int, int, int, int]]:
+    """First and last shingle of runs that lie close together, and of the source's counterpart, with a margin."""
+    met, margin = met[np.argsort(met[:, 0], kind="stable")], width // 2
+    out = []
+    for part in np.split(met, np.flatnonzero(np.diff(met[:, 0]) > width) + 1):
+        (a, source_a), (b, source_b) = part.min(axis=0).tolist(), part.max(axis=0).tolist()
+        out.append((max(0, a - margin), b + width - 1 + margin, max(0, source_a - margin), source_b + width - 1 + margin))
+    return out
 
-    runs = stored(pairs.mapInPandas(intersect, "doc_id long, source_id long, a long, b long, source_a long, source_b long"), "runs")
+
+def _verified(docs: DataFrame, runs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The passages in candidate runs that the shingles of both sides confirm."""
     asked = (
         runs.select("doc_id", "a", "b")
         .union(runs.select("source_id", "source_a", "source_b"))
@@ -298,6 +310,68 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     )
 
 
+def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, hashes: int = 4, agree: int = 2) -> DataFrame:
+    """Passages of at least ``min_words`` words that a document shares with an earlier one.
+
+    Two passages match if the Jaccard similarity of their five-word shingle
+    sets is ``similarity`` or more; case and punctuation don't count. Returns
+    one row per passage and source: ``doc_id``, ``text_hash`` (of the row's
+    text, for repeated ids), ``first_word`` (from 0), ``words``, ``source_id`` (a
+    document with a smaller id that holds the passage) and ``similarity``. Rows without id or text, texts
+    under ``min_words`` words and passages that recur in one document only
+    give no row. Other columns are ignored.
+    """
+    width = min_words - SHINGLE + 1
+    docs = small_batches(docs).select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    windows = stored(_windows(docs, width, hashes), "windows")
+    shared = windows.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("signature")
+    # A window meets the earliest document that has its signature in the same context, so links grow with the windows, not their pairs.
+    sides = F.array(
+        F.xxhash64("signature", F.lit(0), F.shiftrightunsigned("context", 32)), F.xxhash64("signature", F.lit(1), F.col("context").bitwiseAND(0xFFFFFFFF))
+    )
+    met = stored(windows.join(shared, "signature").select("doc_id", "place", F.explode(sides).alias("meet")), "shared-windows")
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    earliest = met.groupBy("meet").agg(first, F.max("doc_id").alias("last")).filter("first.doc_id < last")
+    earliest = earliest.select("meet", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
+    pairs = met.join(earliest, "meet").filter("source_id < doc_id").groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_place")).alias("met"))
+
+    def intersect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc, source, links in zip(frame.doc_id, frame.source_id, frame.met):
+                places = np.array([x["place"] for x in links], np.int64)
+                sources = np.array([x["source_place"] for x in links], np.int64)
+                rows += [(doc, source, *run) for run in agreeing_runs(places, sources, width, agree)]
+            yield pd.DataFrame(rows, columns=["doc_id", "source_id", "a", "b", "source_a", "source_b"]).astype("int64")
+
+    runs = stored(pairs.mapInPandas(intersect, _RUN), "runs")
+    found = stored(_verified(docs, runs, width, similarity), "passages")
+
+    # The earliest document may hold too little of a passage that later ones share whole. Windows that no
+    # passage covers are compared once more, by keys that only holders of both ends of a run have in common.
+    covered = found.select(F.col("doc_id").alias("in_doc"), "first_word", (F.col("first_word") + F.col("words") - SHINGLE).alias("last"))
+    centre, left, right = F.shiftright("place", 20), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    inside = (F.col("doc_id") == F.col("in_doc")) & (centre - left >= F.col("first_word")) & (centre + right <= F.col("last"))
+    left_open = met.join(earliest.select("meet", "source_id"), "meet").filter("source_id < doc_id").join(covered, inside, "left_anti").select("meet").distinct()
+    again = met.join(left_open, "meet").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    keys = stored(_run_keys(docs, again, width), "run-keys")
+    first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
+    first = first.select("key", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
+    pairs = keys.join(first, "key").filter("source_id < doc_id").groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("at", "source_at")).alias("met"))
+
+    def join_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc, source, links in zip(frame.doc_id, frame.source_id, frame.met):
+                rows += [(doc, source, *run) for run in joined_runs(np.array([(x["at"], x["source_at"]) for x in links], np.int64), width)]
+            yield pd.DataFrame(rows, columns=["doc_id", "source_id", "a", "b", "source_a", "source_b"]).astype("int64")
+
+    runs = stored(pairs.mapInPandas(join_runs, _RUN), "more-runs")
+    known = found.select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"), F.col("first_word").alias("from"), (F.col("first_word") + F.col("words")).alias("to"))
+    within = (F.col("doc_id") == F.col("in_doc")) & (F.col("text_hash") == F.col("in_text")) & (F.col("first_word") >= F.col("from")) & (F.col("first_word") + F.col("words") <= F.col("to"))
+    return found.union(_verified(docs, runs, width, similarity).join(known, within, "left_anti"))
+
+
 def cut_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Remove from each text the passages that an earlier document holds.
 

@@ -80,3 +80,16 @@ def test_finds_a_repeated_word_that_several_documents_hold(spark):
     rows = [(i, " ".join(words(rng, 70 + 9 * i) + ["same"] * n + words(rng, 80))) for i, n in enumerate((60, 60, 20, 400))]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.first_word, r.words, r.source_id) for r in found} == {(1, 79, 60, 0), (3, 97, 400, 0)}
+
+
+def test_an_earlier_short_quote_hides_no_whole_passage(spark):
+    rng = random.Random(9)
+    rows, want = [], set()
+    for i in range(0, 240, 3):
+        passage = words(rng, 50)
+        other = passage[:25] + ["changed"] + passage[26:] if i % 2 else passage
+        for n, part in enumerate((passage[: 49 - i % 5 * 2], passage, other)):
+            rows.append((i + n, " ".join(words(rng, 60 + n) + part + words(rng, 70))))
+        want |= {i + 2}
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert want <= {r.doc_id for r in found}
