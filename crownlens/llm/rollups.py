@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import lru_cache
 
 import pandas as pd
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crownlens.llm.storage import small_batches
-from crownlens.llm.subwords import loaded
 from crownlens.sources.sinks import stored
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -26,15 +27,21 @@ COUNTS = ["documents", "tokens"]
 _ENTRY = "doc_id long, source string, lang string, tokenizer string, documents long, tokens long"
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    """The model as it is given, built once in each Python process."""
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def count_tokens(docs: DataFrame, model: bytes, tokenizer: str) -> DataFrame:
     """``doc_id, source, lang, tokenizer, tokens`` for every row; a null text has none."""
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        words, out = loaded(model), []
+        words, out = _tokenizer(model), []
         for at in range(0, len(texts), 256):
             part = texts.iloc[at : at + 256]
-            ids = words.encode(["" if t is None else f" {t}" for t in part])
+            ids = words.encode(["" if t is None else t for t in part], num_threads=1)
             out += map(len, ids)
         return pd.Series(out, dtype="int64")
 

@@ -4,8 +4,10 @@ import os
 import random
 from collections import Counter
 
+import sentencepiece
+
 from crownlens.llm.rollups import TokenLedger, count_tokens
-from crownlens.llm.subwords import Subwords, read_model
+from crownlens.llm.subwords import read_model
 
 CHANGE = "doc_id long, source string, lang string, tokenizer string, tokens long, deleted boolean, documents int"
 
@@ -49,9 +51,10 @@ def test_an_uncommitted_attempt_counts_nowhere_and_odd_rows_add_up(spark, tmp_pa
     assert totals(ledger) == {("a", "en", "v1"): (3, 7)}
 
 
-def test_counts_are_those_of_the_encoder(spark):
+def test_counts_are_those_of_the_model_as_given(spark):
     model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    texts = ["some words here", "", None, "▁ é"]
+    texts = ["some words here", "", None, "▁ é", "  Unbelievably straightforward  tokenisations,\nrewritten 1234567 times  "]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
     docs = spark.createDataFrame([(i, t, "a", "en") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
     got = {r.doc_id: r.tokens for r in count_tokens(docs, model, "v1").collect()}
-    assert got == {i: 0 if t is None else len(Subwords(model).encode([f" {t}"])[0]) for i, t in enumerate(texts)}
+    assert got == {i: 0 if t is None else len(library.encode(t)) for i, t in enumerate(texts)}
