@@ -162,11 +162,20 @@ def _ranges(values: np.ndarray, marked: np.ndarray) -> Iterator[tuple[int, np.nd
         yield first, last, np.cumsum(new)[last - first], np.cumsum(new & marked[first:])[last - first]
 
 
-def _closest(mine: np.ndarray, source: np.ndarray, least: float) -> float:
-    """The highest similarity of a set of shingles to that of any stretch of ``source`` with ``least`` shingles or more."""
+def _closest(mine: np.ndarray, source: np.ndarray, least: float, similarity: float) -> float:
+    """The highest similarity of a set of shingles to that of any stretch of ``source`` with ``least`` shingles or more.
+
+    Below ``similarity`` the result may be too low.
+    """
     best, marked = 0.0, np.isin(source, mine)
     for c, d in _pieces(marked):
+        # From where fewer shared shingles are left than the best so far or the least asked for needs, nothing closer can begin.
+        left = np.cumsum(marked[c : d + 1][::-1])[::-1]
+        if left[0] < similarity * len(mine):
+            continue
         for first, last, distinct, both in _ranges(source[c : d + 1], marked[c : d + 1]):
+            if left[first] < max(best, similarity) * len(mine):
+                break
             similar = np.where(last - first + 1 >= least, both / (len(mine) + distinct - both), 0.0)
             best = max(best, float(similar.max()))
     return best
@@ -210,7 +219,7 @@ def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: f
             parts += zip((distinct - 2 * shared)[fits].tolist(), [a + first] * int(fits.sum()), (a + last[fits]).tolist())
         taken: list[tuple[int, int, float]] = []
         for _, c, d in sorted(parts):
-            if all(d < p or c > q for p, q, _ in taken) and (close := _closest(np.unique(own[c : d + 1]), source, least)) >= similarity:
+            if all(d < p or c > q for p, q, _ in taken) and (close := _closest(np.unique(own[c : d + 1]), source, least, similarity)) >= similarity:
                 taken.append((c, d, close))
         out += sorted(taken)
     exact = np.flatnonzero(np.isin(run_hashes(own, width), run_hashes(source, width)))
