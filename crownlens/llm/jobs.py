@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crownlens.llm.contamination import leaked_items
+from crownlens.llm.filter_audit import audit_filters
+from crownlens.llm.infill import infill_documents, with_restored_text
 from crownlens.llm.language import document_languages
 from crownlens.llm.neighbours import nearest_neighbours
 from crownlens.llm.passages import repeated_passages
@@ -20,6 +23,7 @@ from crownlens.llm.sharding import shard_documents
 from crownlens.llm.simhash import link_near_copies
 from crownlens.llm.subwords import encode_documents, read_model
 from crownlens.llm.urls import judge_urls
+from crownlens.llm.vector_copies import link_vector_copies
 
 #: The filter list that pages are judged by: a verdict, and a host with the beginning of a path.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -78,3 +82,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents hold."""
     return leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text restored from it."""
+    made = with_restored_text(infill_documents(table(spark, data_dir, "documents")))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from each language, in every order of the filters."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def near_vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings of equal label with a cosine of 0.93 or more."""
+    return link_vector_copies(table(spark, data_dir, "embeddings"), similarity=0.93)
