@@ -7,6 +7,7 @@ another save mode, so a job never removes data it did not write.
 from __future__ import annotations
 
 import json
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -14,6 +15,8 @@ from pyspark.sql import types as T
 from crownlens.session import new_work_subdir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Where the tables lie that ``stored`` wrote in this run.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None, mode: str = "errorifexists") -> str:
@@ -69,4 +72,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.select("*").write.parquet(path)  # a query follows the setting under which it is built
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned in this run, once nothing is left to be computed from them."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_STORED.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
