@@ -12,6 +12,7 @@ their intervals, are candidate passages, and shingles of both sides decide.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crownlens.llm.shingles import mixed, text_shingles, word_spans
 from crownlens.llm.storage import small_batches, unused
-from crownlens.sources.sinks import stored
+from crownlens.sources.sinks import discard, stored
 
 SHINGLE = 5
 SEEDS = np.random.default_rng(77).integers(0, 2**64, 8, dtype=np.uint64)
@@ -144,40 +145,54 @@ def _pieces(marked: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(at[np.r_[0, cut + 1]].tolist(), at[np.r_[cut, len(at) - 1]].tolist()))
 
 
-def _ranges(values: np.ndarray, marked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """All stretches that begin and end with a run of marked values.
+#: Shares of shared shingles that a stretch is cut down to, one after the other, until it is similar enough.
+SHARES = (0.8, 0.84, 0.89, 0.95, 1.0)
+
+
+def _longest(marked: np.ndarray, share: float) -> tuple[int, int]:
+    """First and last marked place of the longest stretch of which ``share`` is marked; without one, the last lies before the first."""
+    sums = np.r_[0.0, np.cumsum(np.where(marked, 1 - share, -share))]
+    least = np.minimum.accumulate(sums)
+    # The earliest start for each end is where the sums first were no higher; rounding mustn't decide.
+    start = np.searchsorted(-least, -sums - 1e-9)
+    end = int(np.argmax(np.arange(len(sums)) - start))
+    inside = np.flatnonzero(marked[start[end] : end])
+    return (int(start[end] + inside[0]), int(start[end] + inside[-1])) if len(inside) else (0, -1)
+
+
+def _heaviest(marked: np.ndarray) -> tuple[int, int]:
+    """First and last place of the stretch with most marked places beyond the others."""
+    sums = np.r_[0, np.cumsum(np.where(marked, 1, -1))]
+    end = int(np.argmax(sums - np.minimum.accumulate(sums)))
+    return end - int(np.argmin(sums[end::-1])), end - 1
 
-    Yields each first place with all last places, and how many distinct values
-    and distinct marked ones lie between.
-    """
-    order = np.argsort(values, kind="stable")
-    same = values[order[1:]] == values[order[:-1]]
-    before = np.full(len(values), -1)
-    before[order[1:][same]] = order[:-1][same]
-    edges = np.diff(np.r_[False, marked, False].astype(np.int8))
-    ends = np.flatnonzero(edges == -1) - 1
-    for first in np.flatnonzero(edges == 1).tolist():
-        new = before[first:] < first
-        last = ends[ends >= first]
-        yield first, last, np.cumsum(new)[last - first], np.cumsum(new & marked[first:])[last - first]
+
+def _similar(mine: np.ndarray, other: np.ndarray) -> float:
+    """Jaccard similarity of distinct shingles to those of a stretch."""
+    other = np.unique(other)
+    both = len(np.intersect1d(mine, other, assume_unique=True))
+    return both / (len(mine) + len(other) - both)
 
 
 def _closest(mine: np.ndarray, source: np.ndarray, least: float, similarity: float) -> float:
-    """The highest similarity of a set of shingles to that of any stretch of ``source`` with ``least`` shingles or more.
+    """The similarity of a set of shingles to the best stretch of ``source`` with ``least`` shingles or more.
 
     Below ``similarity`` the result may be too low.
     """
     best, marked = 0.0, np.isin(source, mine)
     for c, d in _pieces(marked):
-        # From where fewer shared shingles are left than the best so far or the least asked for needs, nothing closer can begin.
-        left = np.cumsum(marked[c : d + 1][::-1])[::-1]
-        if left[0] < similarity * len(mine):
+        if np.count_nonzero(marked[c : d + 1]) < similarity * len(mine):
             continue
-        for first, last, distinct, both in _ranges(source[c : d + 1], marked[c : d + 1]):
-            if left[first] < max(best, similarity) * len(mine):
+        stretches = [(c, d)]
+        for share in SHARES:
+            first, last = stretches[-1]
+            if last - first + 1 < least:
                 break
-            similar = np.where(last - first + 1 >= least, both / (len(mine) + distinct - both), 0.0)
-            best = max(best, float(similar.max()))
+            best = max(best, _similar(mine, source[first : last + 1]))
+            if best >= similarity:
+                return best
+            first, last = _longest(marked[c : d + 1], share)
+            stretches.append((c + first, c + last))
     return best
 
 
@@ -188,40 +203,42 @@ def run_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
     return _sliding(shingles[None, :].astype(np.uint64), width, lambda a, b: mixed(a + mixed(b ^ SEEDS[0])))[0]
 
 
+def _passage(own: np.ndarray, marked: np.ndarray, source: np.ndarray, width: int, similarity: float) -> tuple[int, int, float] | None:
+    """The stretch of ``own`` with most shared shingles, or cut down to a share of them, that ``source`` holds, with its similarity."""
+    for first, last in chain([_heaviest(marked)], (_longest(marked, share) for share in SHARES)):
+        # Where words repeat, a few shingles can make an equal set; a passage has its length too.
+        if last - first + 1 >= width and (close := _closest(np.unique(own[first : last + 1]), source, similarity * width, similarity)) >= similarity:
+            return first, last, close
+    return None
+
+
 def shared_pieces(own: np.ndarray, source: np.ndarray, width: int, similarity: float) -> list[tuple[int, int, float]]:
     """Stretches of ``own`` whose shingle sets equal a stretch of ``source`` up to ``similarity``.
 
-    Where a stretch with all its gaps is too different, parts between gaps
-    count, those first that hold most shared shingles beyond the others. A run of ``width`` shingles that
-    ``source`` holds as it is always lies in a stretch.
+    A stretch that is too different is cut down to the longest
+    part with a higher share of shared shingles; what is left beside an
+    accepted part, or on both sides of the widest gap if there is none, is
+    searched in turn. A run of ``width`` shingles that ``source`` holds as it is
+    always lies in a stretch.
     """
     out = []
-    # Where words repeat, a few shingles can make an equal set; a passage has its length too.
-    least = similarity * width
     marked = np.isin(own, source)
-    for a, b in _pieces(marked):
-        if b - a + 1 < width:
+    open_parts = _pieces(marked)
+    while open_parts:
+        a, b = open_parts.pop()
+        part = marked[a : b + 1]
+        first, last = _longest(part, similarity)
+        if last - first + 1 < width:
             continue
-        mine = np.unique(own[a : b + 1])
-        best = 0.0
-        for c, d in _pieces(np.isin(source, mine)):
-            if d - c + 1 < least:
-                continue
-            other = np.unique(source[c : d + 1])
-            both = len(np.intersect1d(mine, other, assume_unique=True))
-            best = max(best, both / (len(mine) + len(other) - both))
-        if best >= similarity:
-            out.append((a, b, best))
+        if found := _passage(own[a : b + 1], part, source, width, similarity):
+            first, last, close = found
+            out.append((a + first, a + last, close))
+            open_parts += [(a, a + first - 1), (a + last + 1, b)]
             continue
-        parts = []
-        for first, last, distinct, shared in _ranges(own[a : b + 1], marked[a : b + 1]):
-            fits = (last - first + 1 >= width) & (shared >= similarity * distinct)
-            parts += zip((distinct - 2 * shared)[fits].tolist(), [a + first] * int(fits.sum()), (a + last[fits]).tolist())
-        taken: list[tuple[int, int, float]] = []
-        for _, c, d in sorted(parts):
-            if all(d < p or c > q for p, q, _ in taken) and (close := _closest(np.unique(own[c : d + 1]), source, least, similarity)) >= similarity:
-                taken.append((c, d, close))
-        out += sorted(taken)
+        at = np.flatnonzero(part)
+        gap = int(np.argmax(np.diff(at)))
+        if at[gap + 1] - at[gap] > 1:
+            open_parts += [(a, a + int(at[gap])), (a + int(at[gap + 1]), b)]
     exact = np.flatnonzero(np.isin(run_hashes(own, width), run_hashes(source, width)))
     for run in np.split(exact, np.flatnonzero(np.diff(exact) > 1) + 1) if len(exact) else []:
         c, d = int(run[0]), int(run[-1]) + width - 1
@@ -309,7 +326,7 @@ def _verified(docs: DataFrame, runs: DataFrame, width: int, similarity: float) -
             out.append([{"first_word": at + p, "words": q - p + SHINGLE, "similarity": s} for p, q, s in pieces])
         return pd.Series(out)
 
-    return (
+    found = (
         runs.join(taken, ["doc_id", "a", "b"])
         .join(sources, ["source_id", "source_a", "source_b"])
         .select("doc_id", "text_hash", "source_id", F.explode(verify("a", "shingles", "source_shingles")).alias("p"))
@@ -317,6 +334,9 @@ def _verified(docs: DataFrame, runs: DataFrame, width: int, similarity: float) -
         .groupBy("doc_id", "text_hash", "first_word", "words", "source_id")
         .agg(F.max("similarity").alias("similarity"))
     )
+    found = stored(found, "passages")
+    discard(taken)
+    return found
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, hashes: int = 4, agree: int = 2) -> DataFrame:
@@ -339,6 +359,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
         F.xxhash64("signature", F.lit(0), F.shiftrightunsigned("context", 32)), F.xxhash64("signature", F.lit(1), F.col("context").bitwiseAND(0xFFFFFFFF))
     )
     met = stored(windows.join(shared, "signature").select("doc_id", "place", F.explode(sides).alias("meet")), "shared-windows")
+    discard(windows)
     first = F.min(F.struct("doc_id", "place")).alias("first")
     earliest = met.groupBy("meet").agg(first, F.max("doc_id").alias("last")).filter("first.doc_id < last")
     earliest = earliest.select("meet", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
@@ -354,7 +375,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "a", "b", "source_a", "source_b"]).astype("int64")
 
     runs = stored(pairs.mapInPandas(intersect, _RUN), "runs")
-    found = stored(_verified(docs, runs, width, similarity), "passages")
+    found = _verified(docs, runs, width, similarity)
 
     # The earliest document may hold too little of a passage that later ones share whole. Windows that no
     # passage covers are compared once more, by keys that only holders of both ends of a run have in common.
@@ -364,6 +385,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     left_open = met.join(earliest.select("meet", "source_id"), "meet").filter("source_id < doc_id").join(covered, inside, "left_anti").select("meet").distinct()
     again = met.join(left_open, "meet").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     keys = stored(_run_keys(docs, again, width), "run-keys")
+    discard(met)
     first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
     first = first.select("key", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
     pairs = keys.join(first, "key").filter("source_id < doc_id").groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("at", "source_at")).alias("met"))
@@ -376,6 +398,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "a", "b", "source_a", "source_b"]).astype("int64")
 
     runs = stored(pairs.mapInPandas(join_runs, _RUN), "more-runs")
+    discard(keys)
     known = found.select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"), F.col("first_word").alias("from"), (F.col("first_word") + F.col("words")).alias("to"))
     within = (F.col("doc_id") == F.col("in_doc")) & (F.col("text_hash") == F.col("in_text")) & (F.col("first_word") >= F.col("from")) & (F.col("first_word") + F.col("words") <= F.col("to"))
     return found.union(_verified(docs, runs, width, similarity).join(known, within, "left_anti"))
