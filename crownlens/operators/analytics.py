@@ -302,15 +302,19 @@ def deck_lookup(battles: DataFrame, lookup: CardLookup, min_matches: int = 20) -
     return _deck_descriptors(stats, lookup, 500, 100).select(*DECK_STAT_COLUMNS)
 
 
+def _full_deck_stats(stats: DataFrame, lookup: CardLookup) -> DataFrame:
+    return _deck_descriptors(stats, lookup, 1000, 200).withColumn("losses", F.col("matches_played") - F.col("wins"))
+
+
 def all_deck_stats(battles: DataFrame, lookup: CardLookup) -> DataFrame:
     """Every player-1 deck with full statistics (the popular-deck table without a limit)."""
-    out = _deck_descriptors(player_deck_stats(battles), lookup, 1000, 200)
-    return out.withColumn("losses", F.col("matches_played") - F.col("wins"))
+    return _full_deck_stats(player_deck_stats(battles), lookup)
 
 
 def popular_decks(battles: DataFrame, lookup: CardLookup, limit: int = 1500) -> DataFrame:
-    """The ``limit`` most played player-1 decks, ranked from 1."""
-    top = all_deck_stats(battles, lookup).orderBy(F.desc("matches_played"), F.desc("win_rate_raw"), "deck_key").limit(limit)
+    """The ``limit`` most played player-1 decks, ranked from 1; only those are described."""
+    order = [F.desc("matches_played"), F.desc(_pct(F.col("wins"), F.col("matches_played"))), F.asc("deck_key")]
+    top = _full_deck_stats(player_deck_stats(battles).orderBy(*order).limit(limit), lookup)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("matches_played"), F.desc("win_rate_raw"), "deck_key")))
     return ranked.select(
         F.col("rank").cast("int"), "deck_key", "card_ids", "matches_played", "wins", "losses", "win_rate", "win_rate_raw",

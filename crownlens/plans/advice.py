@@ -61,16 +61,12 @@ def _history(t: Tables) -> DataFrame:
 
 
 def _model_probabilities(spark: SparkSession, data_dir: str, t: Tables) -> DataFrame:
-    pairs = _pairs(t)
-    boosted = score_decks(pairs, MD.served_bundle(spark, data_dir, ("boosted",)), t.lookup).select("query_id", F.col("win_probability").alias("boosted"))
-    logistic = score_decks(pairs, MD.served_logistic(spark, data_dir), t.lookup).select("query_id", F.col("win_probability").alias("logistic"))
-    both = boosted.join(logistic, "query_id")
-    served = MD.serving_metrics(spark, data_dir).filter(F.col("model_name").isin("boosted", "logistic"))
-    best = M.select_best_model(served).first()["model_name"]
-    return both.select(
-        "query_id",
-        F.create_map(F.lit("boosted"), F.col("boosted"), F.lit("logistic"), F.col("logistic")).alias("model_probabilities"),
-        F.lit(best).alias("best_model"),
+    """Every trained model's win probability for each request, and the name of the best model."""
+    bundles = MD.trained_bundles(spark, data_dir)
+    scores = [score_decks(_pairs(t), bundle, t.lookup).select("query_id", F.col("win_probability").alias(kind)) for kind, bundle in bundles.items()]
+    best = M.select_best_model(MD.serving_metrics(spark, data_dir)).first()["model_name"]
+    return reduce(lambda a, b: a.join(b, "query_id"), scores).select(
+        "query_id", F.create_map(*[x for kind in bundles for x in (F.lit(kind), F.col(kind))]).alias("model_probabilities"), F.lit(best).alias("best_model")
     )
 
 
@@ -80,6 +76,7 @@ def ensemble_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One confidence for each request, from the agreement of all trained models and from past battles."""
     t = Tables(spark, data_dir)
     ens = CF.ensemble_uncertainty(_model_probabilities(spark, data_dir, t))
     rows = ens.join(_history(t), "query_id").select(
@@ -92,6 +89,10 @@ def hybrid_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return CF.hybrid_confidence(rows).select("query_id", "model_score", "history_score", "score", "label")
 
 
+def _confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hybrid_confidence(spark, data_dir).select("query_id", F.col("label").alias("confidence"))
+
+
 def model_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     bundle = MD.served_bundle(spark, data_dir)
@@ -103,21 +104,12 @@ def model_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_decks(alone, bundle, t.lookup, keys=("query_id", "who"))
     wide = scored.groupBy("query_id").pivot("who", ["a", "b"]).agg(F.first("win_probability"))
     pct = F.when((F.col("a") + F.col("b")) == 0, F.lit(50.0)).otherwise(F.round(F.lit(100.0) * F.col("a") / (F.col("a") + F.col("b")), 2))
-    staged = wide.select("query_id", pct.alias("win_pct")).join(_history(t), "query_id", "left")
-    rows = staged.select(
-        "query_id",
-        "win_pct",
-        F.lit(1).alias("model_count"),
-        F.lit(0.0).alias("spread"),
-        (F.lit(2.0) * F.abs(F.col("win_pct") / 100.0 - 0.5)).alias("probability_confidence"),
-        F.col("history_confidence").alias("history_label"),
-    )
-    out = CF.hybrid_confidence(rows)
-    return out.select("query_id", "win_pct", F.round(F.lit(100.0) - F.col("win_pct"), 2).alias("opponent_pct"), F.col("label").alias("confidence"))
+    out = wide.select("query_id", pct.alias("win_pct")).join(_confidence(spark, data_dir), "query_id", "left")
+    return out.select("query_id", "win_pct", F.round(F.lit(100.0) - F.col("win_pct"), 2).alias("opponent_pct"), "confidence")
 
 
 def _attribution_rows(spark: SparkSession, data_dir: str, t: Tables) -> DataFrame:
-    bundle = MD.served_bundle(spark, data_dir, ("boosted", "logistic"))
+    bundle = MD.served_bundle(spark, data_dir)
     return AT.attributions(_request_features(t, bundle), bundle)
 
 
@@ -241,14 +233,7 @@ def advise_deck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     all_requests = RQ.request_pairs(t.requests, t.lookup).select("query_id", "error")
     scored = score_decks(_pairs(t), MD.served_bundle(spark, data_dir), t.lookup).select("query_id", "win_probability")
     hist = _history(t)
-    conf_rows = scored.join(hist, "query_id").select(
-        "query_id",
-        F.lit(1).alias("model_count"),
-        F.lit(0.0).alias("spread"),
-        (F.lit(2.0) * F.abs(F.col("win_probability") - 0.5)).alias("probability_confidence"),
-        F.col("history_confidence").alias("history_label"),
-    )
-    conf = CF.hybrid_confidence(conf_rows).select("query_id", F.col("label").alias("confidence"))
+    conf = _confidence(spark, data_dir)
     notes = _explanations(spark, data_dir, t).select("query_id", F.col("rule_ids").alias("notes"))
     swaps = RC.score_swaps(_pairs(t), _pool(t), MD.served_bundle(spark, data_dir), t.lookup)
     swap_lists = swaps.groupBy("query_id").agg(

@@ -124,7 +124,11 @@ METRICS_SCHEMA = (
 )
 
 
-def served_bundle(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("boosted", "forest", "logistic"), train: bool = True) -> ModelBundle | None:
+#: Kinds of models that answer requests: those whose log-odds are a sum of parts, so that every answer can be explained.
+SERVED_KINDS = ("boosted", "logistic")
+
+
+def served_bundle(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = SERVED_KINDS, train: bool = True) -> ModelBundle | None:
     """The best saved model of the given kinds, by its saved metrics.
 
     Without one, a small boosted model is trained and saved, or None comes back
@@ -139,9 +143,13 @@ def served_bundle(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = (
     return train_bundle(spark, data_dir, "boosted", SERVING_BOOSTED, SERVING_SAMPLE, 0.5)[0]
 
 
-def served_logistic(spark: SparkSession, data_dir: str) -> ModelBundle:
-    bundle, _ = train_bundle(spark, data_dir, "logistic", {"max_iter": 100}, SERVING_SAMPLE, 0.48)
-    return bundle
+def trained_bundles(spark: SparkSession, data_dir: str) -> dict[str, ModelBundle]:
+    """The best saved model of every kind; small boosted and logistic ones are trained if there are none."""
+    served_bundle(spark, data_dir, ("boosted",))
+    kinds = {m["kind"] for m in saved_models(Tables(spark, data_dir))}
+    if "logistic" not in kinds:
+        train_bundle(spark, data_dir, "logistic", {"max_iter": 100}, SERVING_SAMPLE, 0.48)
+    return {kind: served_bundle(spark, data_dir, (kind,)) for kind in sorted(kinds | {"logistic"})}
 
 
 # --- registered jobs ------------------------------------------------------
