@@ -1,16 +1,14 @@
-"""SentencePiece encoding and decoding of texts of any length.
-
-An encoding is the path of pieces over the text with the largest sum of log
-probabilities. Sums under max form the max-plus algebra, so a long text can be
-cut anywhere: each chunk yields a matrix with the best sum from every way of
-entering it to every way of leaving it, matrices combine in any grouping, and
-once the states at the cuts are known each chunk is traced back by itself.
-Where no piece can reach over a cut, as at the start of a word, the matrix has a
-single state, and the library's own search encodes the chunk.
-
-The vocabulary may come from a model of merges, which ranks its pieces and gives
-no probabilities. A piece of rank r then counts as 1 / (r + 1) by Zipf's law,
-normalised over the vocabulary.
+"""SentencePiece encoding and decoding of texts of any length, with a model of merges.
+
+A text is encoded by the model's pieces when each two neighbours are what the
+model makes of their joined characters; just one path of pieces is. Whether a path
+goes on therefore depends on its last piece alone, and a long text can be cut
+anywhere. Each chunk yields a matrix that says which last piece before it leads
+to which last piece at its end: 0 for a path, minus infinity for none. Such
+matrices combine under max and plus in any grouping, and once the states at the
+cuts are known each chunk is traced back by itself. Where no piece can reach
+over a cut, as at the start of a word, the matrix has a single state, and the
+library's own search encodes the chunk.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,31 +37,36 @@ SPACE = "▁"
 _LITERAL = "\ud800"
 
 
+class Chunk(NamedTuple):
+    """A part of a text with the characters around it, and whether pieces may reach over its ends."""
+
+    behind: str
+    text: str
+    ahead: str
+    open_left: bool = False
+    open_right: bool = False
+
+
 class Subwords:
-    """A SentencePiece vocabulary with log probabilities, as an exact encoder and decoder."""
+    """A SentencePiece model of merges as an encoder and an exact decoder. Texts bring their own leading space."""
 
     def __init__(self, model: bytes):
         proto = schema.ModelProto.FromString(model)
-        normal = [i for i, p in enumerate(proto.pieces) if p.type == schema.ModelProto.SentencePiece.NORMAL]
-        if proto.trainer_spec.model_type == schema.TrainerSpec.BPE:
-            ranks = sorted(normal, key=lambda i: -proto.pieces[i].score)
-            total = np.log((1.0 / np.arange(1, len(ranks) + 1)).sum())
-            for r, i in enumerate(ranks):
-                proto.pieces[i].score = -float(np.log(r + 1) + total)
-        proto.trainer_spec.model_type = schema.TrainerSpec.UNIGRAM
+        if proto.trainer_spec.model_type != schema.TrainerSpec.BPE:
+            raise ValueError("the model must be one of merges")
         proto.normalizer_spec.Clear()
         proto.normalizer_spec.name = "identity"
         proto.normalizer_spec.add_dummy_prefix = False
         proto.normalizer_spec.remove_extra_whitespaces = False
         self.library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.scores = {proto.pieces[i].piece: (i, float(proto.pieces[i].score)) for i in normal}
-        self.unknown = min(s for _, s in self.scores.values()) - 10.0
-        self.reach = max(map(len, self.scores))
+        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == schema.ModelProto.SentencePiece.NORMAL}
+        self.reach = max(map(len, self.ids))
+        self.neighbours: dict[tuple[str, str], bool] = {}
         #: No piece holds a space mark behind another character, so none reaches over the start of a word.
-        self.splits_words = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.scores)
+        self.splits_words = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         as_bytes = {i: bytes([int(p.piece[3:5], 16)]) for i, p in enumerate(proto.pieces) if p.type == schema.ModelProto.SentencePiece.BYTE}
         self.byte_ids = {b[0]: i for i, b in as_bytes.items()}
-        spelled = as_bytes | {i: proto.pieces[i].piece.replace(SPACE, " ").encode() for i in normal}
+        spelled = as_bytes | {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.table = np.array([spelled.get(i, b"") for i in range(len(proto.pieces))], object)
 
     def cuts(self, text: str) -> list[tuple[int, int, bool]]:
@@ -76,7 +80,7 @@ class Subwords:
         return [*out, (at, len(text), False)]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """The best paths of texts that no piece enters or leaves."""
+        """The pieces of texts that no piece enters or leaves."""
         mark = [self.byte_ids[b] for b in SPACE.encode()] if any(SPACE in t for t in texts) else []
         if not mark:
             return self.library.encode(texts, num_threads=1)
@@ -89,48 +93,83 @@ class Subwords:
     def decode(self, ids: np.ndarray | list[int]) -> bytes:
         return b"".join(self.table[ids])
 
-    def _steps(self, text: str, ahead: str) -> Iterator[tuple[int, list[tuple[int, str, float]]]]:
-        """For each place in the text, the pieces that start there: their end, characters and score."""
-        whole = (text + ahead).replace(SPACE, _LITERAL).replace(" ", SPACE)
-        for i in range(len(text)):
-            found = [(j, whole[i:j], self.scores[whole[i:j]][1]) for j in range(i + 1, min(i + self.reach, len(whole)) + 1) if whole[i:j] in self.scores]
-            if not found or found[0][0] > i + 1:
-                found.append((i + 1, whole[i], self.unknown))
-            yield i, found
-
-    def transfer(self, text: str, ahead: str) -> np.ndarray:
-        """Best sums from entering the chunk at each of its first places to leaving it at each place ahead."""
-        best = np.full((len(text) + self.reach, self.reach), -np.inf)
-        np.fill_diagonal(best[: self.reach], 0.0)
-        for i, pieces in self._steps(text, ahead):
-            for j, _, score in pieces:
-                np.maximum(best[j], best[i] + score, out=best[j])
-        return best[len(text) :].T
-
-    def trace(self, text: str, ahead: str, enter: int, leave: int) -> list[int]:
-        """The best path between two known states."""
-        best: list[float] = [-np.inf] * (len(text) + self.reach)
-        back: list[tuple[int, str]] = [(0, "")] * len(best)
-        best[enter] = 0.0
-        for i, pieces in self._steps(text, ahead):
-            if best[i] > -np.inf:
-                for j, piece, score in pieces:
-                    if best[i] + score > best[j]:
-                        best[j], back[j] = best[i] + score, (i, piece)
-        at, path = len(text) + leave, []
-        while at > enter:
-            at, piece = back[at]
-            path.append([self.scores[piece][0]] if piece in self.scores else [self.byte_ids[b] for b in piece.replace(_LITERAL, SPACE).encode()])
-        return [i for ids in reversed(path) for i in ids]
+    def _fit(self, a: str, b: str) -> bool:
+        """Whether piece ``b`` may follow piece ``a``: the model makes these two of their characters."""
+        if a not in self.ids or b not in self.ids:
+            return True  # nothing merges with a character that is spelled in bytes
+        if (a, b) not in self.neighbours:
+            self.neighbours[a, b] = self.library.encode(a + b) == [self.ids[a], self.ids[b]]
+        return self.neighbours[a, b]
+
+    def _pieces(self, text: str, at: int) -> list[str]:
+        """The pieces that start at a place; a character that is none stands for its bytes."""
+        found = [text[at:end] for end in range(at + 2, min(at + self.reach, len(text)) + 1) if text[at:end] in self.ids]
+        return [text[at], *found]
+
+    def _over(self, text: str, cut: int) -> list[tuple[int, str]]:
+        """The states at a cut: each piece that starts before it and ends there or later, with its end."""
+        starts = range(max(0, cut - self.reach), cut)
+        return [(i + len(p), p) for i in starts for p in self._pieces(text, i) if i + len(p) >= cut]
+
+    def _paths(self, chunk: Chunk, enter: list[int]) -> tuple[list, dict, dict]:
+        """Follow all paths from the given states before a chunk at once.
+
+        Returns the states after it, which of the given ones lead to each of
+        them, as bits, and the place and piece before each place and piece.
+        """
+        text = "".join(chunk[:3]).replace(SPACE, _LITERAL).replace(" ", SPACE)
+        first, end = len(chunk.behind), len(chunk.behind) + len(chunk.text)
+        before = self._over(text, first) if chunk.open_left else [(first, "")]
+        after = self._over(text, end) if chunk.open_right else []
+        held: dict[int, dict[str, int]] = {}
+        for k in enter:
+            at, piece = before[k]
+            held.setdefault(at, {})[piece] = held.get(at, {}).get(piece, 0) | 1 << k
+        back: dict[tuple[int, str], tuple[int, str]] = {}
+        for at in range(first, end):
+            if at not in held:
+                continue
+            pieces = self._pieces(text, at)
+            for last, sources in held.pop(at).items():
+                for piece in pieces:
+                    if not last or self._fit(last, piece):
+                        there = held.setdefault(at + len(piece), {})
+                        there[piece] = there.get(piece, 0) | sources
+                        back[at + len(piece), piece] = at, last
+        if not chunk.open_right:
+            after = [(end, piece) for piece in held.get(end, {})]
+        return after, held, back
+
+    def states_before(self, chunk: Chunk) -> int:
+        text = "".join(chunk[:3]).replace(SPACE, _LITERAL).replace(" ", SPACE)
+        return len(self._over(text, len(chunk.behind))) if chunk.open_left else 1
+
+    def transfer(self, chunk: Chunk) -> np.ndarray:
+        """Whether a path leads from each state before the chunk to each one after it: 0, or minus infinity."""
+        states = self.states_before(chunk)
+        after, held, _ = self._paths(chunk, list(range(states)))
+        reached = [held.get(at, {}).get(piece, 0) for at, piece in after]
+        out = np.array([[0.0 if bits >> k & 1 else -np.inf for bits in reached] for k in range(states)])
+        return out if chunk.open_right else out.max(axis=1, keepdims=True)
+
+    def trace(self, chunk: Chunk, enter: int = 0, leave: int = 0) -> tuple[list[int], str]:
+        """The pieces between two known states, and the characters that they stand for."""
+        after, _, back = self._paths(chunk, [enter])
+        state, path = after[leave], []
+        while state in back:
+            path.append(state[1])
+            state = back[state]
+        ids = [[self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.replace(_LITERAL, SPACE).encode()] for p in reversed(path)]
+        return [i for piece in ids for i in piece], "".join(reversed(path)).replace(SPACE, " ").replace(_LITERAL, SPACE)
 
 
 def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The product of two transfer matrices: the best sums over both chunks."""
+    """The product of two transfer matrices: the paths over both chunks."""
     return (a[:, :, None] + b[None, :, :]).max(axis=1)
 
 
 def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state before each chunk and after the last, on the best path that starts and ends at a cut."""
+    """The state before each chunk and after the last, on the path that starts and ends where no piece reaches over."""
     before = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)[None, :], *matrices]
     prefix = list(accumulate(before, max_plus))
     states = [0]
@@ -141,7 +180,7 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
 
 @lru_cache(maxsize=2)
 def loaded(model: bytes) -> Subwords:
-    """The vocabulary of a model file's content, built once in each Python process."""
+    """The model in a file's content, built once in each Python process."""
     return Subwords(model)
 
 
@@ -155,12 +194,13 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     Returns ``doc_id, part, tokens, n_tokens, exact``: one row for a text of up
     to ``2 * CHUNK`` characters and one per chunk of a longer one, in order of
-    ``part`` from 0. As usual for SentencePiece, a space goes before the text.
-    ``exact`` says that decoding gives back the part's bytes. An empty text has
-    one part, with the space alone; a null text has one part with null tokens.
-    Other columns are ignored.
+    ``part`` from 0. The tokens are those that the library gives for the whole
+    text, before which SentencePiece puts a space; a space mark that the text
+    itself holds is spelled in bytes. ``exact`` says that decoding gives back the part's bytes. An empty text has
+    one part without tokens, a null text one with null tokens, and an empty table
+    gives no rows. Repeated rows are each encoded. Other columns are ignored.
     """
-    chunk_type = "doc_id long, text_hash long, part int, chunk string, ahead string, open_left boolean, open_right boolean"
+    chunk_type = "doc_id long, text_hash long, part int, behind string, text string, ahead string, open_left boolean, open_right boolean"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = loaded(model)
@@ -168,14 +208,15 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
             rows: list[tuple] = []
             for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if text is None:
-                    rows.append((doc, key, 0, None, "", False, False))
+                    rows.append((doc, key, 0, "", None, "", False, False))
                     continue
-                text, entered = f" {text}", False
+                text, entered = f" {text}" if text else "", False
                 for part, (a, b, left_open) in enumerate(words.cuts(text)):
-                    rows.append((doc, key, part, text[a:b], text[b : b + words.reach - 1] if left_open else "", entered, left_open))
+                    behind, ahead = text[a - 2 * words.reach : a] if entered else "", text[b : b + 2 * words.reach] if left_open else ""
+                    rows.append((doc, key, part, behind, text[a:b], ahead, entered, left_open))
                     entered = left_open
             names = [x.split()[0] for x in chunk_type.split(", ")]
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.bool_()]
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.bool_(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     source = small_batches(docs).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -183,8 +224,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     is_open = F.col("open_left") | F.col("open_right")
 
     @F.pandas_udf("array<array<double>>")
-    def transfers(chunk: pd.Series, ahead: pd.Series) -> pd.Series:
-        return pd.Series([list(loaded(model).transfer(c, a)) for c, a in zip(chunk, ahead)])
+    def transfers(behind: pd.Series, text: pd.Series, ahead: pd.Series, open_left: pd.Series, open_right: pd.Series) -> pd.Series:
+        return pd.Series([list(loaded(model).transfer(Chunk(*c))) for c in zip(behind, text, ahead, open_left, open_right)])
 
     def connect(frame: pd.DataFrame) -> pd.DataFrame:
         """States at the cuts of one text; a chunk entered at a word start begins a new path."""
@@ -199,7 +240,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     long_words = source.filter(F.length("text") > 2 * CHUNK - 1).mapInArrow(cut, chunk_type).filter(is_open)
     states = stored(
         long_words.dropDuplicates(["text_hash", "part"])
-        .select("text_hash", "part", "open_left", transfers("chunk", "ahead").alias("matrix"))
+        .select("text_hash", "part", "open_left", transfers(*Chunk._fields).alias("matrix"))
         .groupBy("text_hash")
         .applyInPandas(connect, "text_hash long, part int, enter int, leave int"),
         "boundary-states",
@@ -209,25 +250,25 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         words = loaded(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                doc, part, chunk, ahead, enter, leave = (c.to_pylist() for c in batch.slice(at, 256).columns)
-                whole = [c if c is not None and e is None else "" for c, e in zip(chunk, enter)]
+                doc, part, enter, leave, *chunk = (c.to_pylist() for c in batch.slice(at, 256).columns)
+                texts = chunk[1]
+                whole = [c if c is not None and e is None else "" for c, e in zip(texts, enter)]
                 ids = words.encode(whole)
                 exact: list[bool | None] = []
-                for i, text in enumerate(chunk):
+                for i, text in enumerate(texts):
                     if text is None:
                         ids[i] = None
                         exact.append(None)
                         continue
                     if enter[i] is not None:
-                        ids[i] = words.trace(text, ahead[i], enter[i], leave[i])
-                        text = text[enter[i] :] + ahead[i][: leave[i]]
+                        ids[i], text = words.trace(Chunk(*(c[i] for c in chunk)), enter[i], leave[i])
                     exact.append(words.decode(ids[i]) == text.encode())
                 tokens = pa.array([None if x is None else np.array(x, np.int32) for x in ids], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(part, pa.int32()), tokens, pa.array([None if x is None else len(x) for x in ids], pa.int32()), pa.array(exact, pa.bool_())], ["doc_id", "part", "tokens", "n_tokens", "exact"])
 
     return (
         chunks.join(states, ["text_hash", "part"], "left")
-        .select("doc_id", "part", "chunk", "ahead", "enter", "leave")
+        .select("doc_id", "part", "enter", "leave", *Chunk._fields)
         .mapInArrow(encode, "doc_id long, part int, tokens array<int>, n_tokens int, exact boolean")
     )
 
@@ -241,8 +282,8 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     @F.pandas_udf("string")
     def text_of(parts: pd.Series) -> pd.Series:
         words = loaded(model)
-        whole = [b"".join(words.decode(p["tokens"]) for p in row if p["tokens"] is not None) for row in parts]
-        return pd.Series([w[1:].decode() if w else None for w in whole], dtype=object)
+        whole = [None if row[0]["tokens"] is None else b"".join(words.decode(p["tokens"]) for p in row) for row in parts]
+        return pd.Series([None if w is None else w[1:].decode() for w in whole], dtype=object)
 
     parts = encoded.dropDuplicates(["doc_id", "part"]).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("part", "tokens"))).alias("parts"))
     return parts.select("doc_id", text_of("parts").alias("text"))
