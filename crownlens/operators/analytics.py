@@ -387,9 +387,9 @@ def usage_rankings(battles: DataFrame, cards: DataFrame) -> DataFrame:
 def ranking_leaderboard(rankings: DataFrame, cards: DataFrame, top_n: int = 25) -> tuple[DataFrame, DataFrame]:
     """Top ranked cards with catalog details, plus a one-row summary."""
     top = rankings.orderBy(F.asc_nulls_last("rank"), "card_name").limit(top_n)
-    dim = cards.select(
-        F.lower(F.trim("name")).alias("_k"), "card_id", "elixir", "card_type", "rarity"
-    ).dropDuplicates(["_k"])
+    # Of cards that share a name, the one with the lowest id counts.
+    first = F.min(F.struct("card_id", "elixir", "card_type", "rarity")).alias("card")
+    dim = cards.groupBy(F.lower(F.trim("name")).alias("_k")).agg(first).select("_k", "card.*")
     board = top.withColumn("_k", F.lower(F.trim("card_name"))).join(dim, "_k", "left").select(
         F.col("rank").cast("int"), "card_name", F.col("usage_rate").cast("double"), "card_id", "elixir", "card_type", "rarity"
     )

@@ -62,7 +62,7 @@ def sampled_features(t: Tables, n: int, seed: int = 42) -> DataFrame:
 
 
 def _split(t: Tables, n: int, seed: int = 42) -> tuple[DataFrame, DataFrame, int]:
-    split = M.stratified_split(sampled_features(t, n, seed), "label", 0.2, seed).cache()
+    split = stored(M.stratified_split(sampled_features(t, n, seed), "label", 0.2, seed), "split")
     size = split.count()
     return split.filter(F.col("split") == "train").drop("split"), split.filter(F.col("split") == "test").drop("split"), size
 
