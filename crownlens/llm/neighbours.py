@@ -68,7 +68,8 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
     Returns ``query_id, rank, vec_id, score``, ranked from 1 by inner product
     and then by smaller id. Vectors that are null, zero, of an odd length or
     hold null or non-finite components take no part. Equal vectors are
-    searched once, and of each only the ``k + 1`` smallest ids are kept, as no
+    searched once; a query with fewer than ``k`` codes in reach is compared with
+    all vectors. Of equal vectors only the ``k + 1`` smallest ids are kept, as no
     other can be among the nearest ``k``.
     """
     clean = stored(_clean(vectors), "vectors")
@@ -91,9 +92,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
     asking = clean.filter(F.col("id") % every == 0).select(F.col("id").alias("query_id"), "vector").join(coded.select("vector", "key"), "vector").select("query_id", F.col("key").alias("query"))
     asking = stored(asking, "queries")
     queries = coded.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
-    # Large buckets are compared in blocks of rows and of queries.
-    share = len(_FLIPS) / 2**WIDTH
-    row_blocks, query_blocks = ceil(coded.count() / 2**WIDTH / BLOCK) or 1, ceil(queries.count() * share / BLOCK) or 1
+    rows = coded.count()
     value = lambda table: F.shiftright("code", WIDTH * table).bitwiseAND(2**WIDTH - 1)
     looked_up = F.array(*[F.struct(F.lit(t).alias("table"), value(t).bitwiseXOR(F.lit(f)).alias("value")) for t in range(TABLES) for f in _FLIPS])
     entries = F.array(*[F.struct(F.lit(t).alias("table"), value(t).alias("value")) for t in range(TABLES)])
@@ -114,8 +113,8 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
             for at in range(0, len(asked), 256):
                 part = asked.iloc[at : at + 256]
                 apart = part.code.to_numpy()[:, None] ^ codes
-                near = np.bitwise_count(apart) <= RADIUS
-                for earlier in range(table):  # a pair counts in the first table that finds it
+                near = np.bitwise_count(apart) <= (RADIUS if table < TABLES else BITS)
+                for earlier in range(table % TABLES):  # a pair counts in the first table that finds it
                     near &= np.bitwise_count(apart >> (WIDTH * earlier) & (2**WIDTH - 1)) > RADIUS // TABLES
                 scores = np.where(near, _matrix(part.vector) @ have.T, -np.inf)
                 if scores.shape[1] > k + 1:
@@ -126,19 +125,31 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
                 found.append(pd.DataFrame({"query": part.key.to_numpy()[i], "key": keys[j], "score": scores[i, j]}))
         return pd.concat(found) if found else pd.DataFrame({"query": [], "key": [], "score": []}).astype({"query": "int64", "key": "int64", "score": "float64"})
 
-    by = ["table", "value", "rows", "queries"]
-    found = (
-        dealt(queries, looked_up, query_blocks, row_blocks, "queries", "rows")
-        .groupBy(*by)
-        .cogroup(dealt(coded, entries, row_blocks, query_blocks, "rows", "queries").groupBy(*by))
-        .applyInPandas(rank, "query long, key long, score double")
-    )
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "least", "key")
+    def search(queries: DataFrame, looked_up: Column, entries: Column, held: float, asked: float) -> DataFrame:
+        """The best ``k + 1`` vectors in the buckets that each query looks up; a bucket has a share ``held`` of all rows and is ``asked`` by a share of the queries."""
+        # Large buckets are compared in blocks of rows and of queries.
+        row_blocks, query_blocks = ceil(rows * held / BLOCK) or 1, ceil(queries.count() * asked / BLOCK) or 1
+        by = ["table", "value", "rows", "queries"]
+        found = (
+            dealt(queries, looked_up, query_blocks, row_blocks, "queries", "rows")
+            .groupBy(*by)
+            .cogroup(dealt(coded, entries, row_blocks, query_blocks, "rows", "queries").groupBy(*by))
+            .applyInPandas(rank, "query long, key long, score double")
+        )
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "least", "key")
+        near = found.join(least_id, "key").withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        near = near.select("query", "score", F.explode("ids").alias("vec_id")).groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+        return stored(near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1), "neighbours")
+
     least_id = coded.select("key", F.array_min("ids").alias("least"), "ids")
-    near = found.join(least_id, "key").withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    near = near.select("query", "score", F.explode("ids").alias("vec_id")).groupBy("query", "vec_id").agg(F.max("score").alias("score"))
-    near = stored(near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1), "neighbours")
+    near = search(queries, looked_up, entries, 1 / 2**WIDTH, len(_FLIPS) / 2**WIDTH)
+    # A query with too few codes in reach is compared with all vectors, which then lie in one bucket of a last table.
+    full = near.groupBy(F.col("query").alias("key")).count().filter(F.col("count") > k)
+    short = stored(queries.join(full, "key", "left_anti"), "short-queries")
+    if not short.isEmpty():
+        everything = F.array(F.struct(F.lit(TABLES).alias("table"), F.lit(0).cast("long").alias("value")))
+        near = near.join(short.select(F.col("key").alias("query")), "query", "left_anti").unionByName(search(short, everything, everything, 1, 1))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = asking.join(near, "query").filter("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return ranked.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

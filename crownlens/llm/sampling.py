@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,16 +12,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def sample_ids(labelled: DataFrame, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows ``doc_id, label`` of each label, the same on every run.
+    """About ``per_class`` rows ``doc_id, label`` of each label, or all if it has fewer; the same on every run.
 
-    Rows are ordered by a hash of the id, and each task keeps no more than
-    ``per_class`` of a label before rows are exchanged.
+    A label's share of the hash range follows from its number of rows, so each
+    row is judged by itself and no task sees all rows of a label.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (
-        labelled.select("doc_id", "label")
-        .filter(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("doc_id")))
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= per_class)
-        .select("doc_id", "label")
-    )
+    usable = labelled.select("doc_id", "label").filter(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("doc_id")))
+    share = usable.groupBy("label").agg((F.lit(float(per_class)) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    # There are few labels, and far fewer than rows: the join takes them to the rows.
+    return usable.join(share, "label").filter(place < F.col("share")).select("doc_id", "label")

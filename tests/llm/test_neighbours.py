@@ -35,3 +35,11 @@ def test_odd_vectors(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in nearest_neighbours(vectors).filter("vec_id = 1").collect()] == [(0, 1, 1, 5.0)]
     assert nearest_neighbours(vectors.limit(0)).count() == 0
+
+
+def test_few_vectors_are_all_found(spark):
+    x = np.random.default_rng(2).standard_normal((25, 64))
+    got = nearest_neighbours(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    for q in (0, 20):
+        want = [int(i) for i in np.argsort(-(x @ x[q])) if i != q][:20]
+        assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == want
