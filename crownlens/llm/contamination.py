@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crownlens.llm.shingles import FOLD, mixed, text_shingles
+from crownlens.llm.shingles import FOLD, mixed, shingle_hashes, text_shingles, word_hashes, word_spans
 from crownlens.llm.storage import small_batches, unused
 from crownlens.sources.sinks import stored
 
@@ -44,11 +44,14 @@ def _sketches(items: DataFrame, containment: float) -> DataFrame:
         for frame in frames:
             rows = []
             for item, text in zip(frame.item_id, frame.text):
-                chosen, needed = sketch(text_shingles(text.lower().encode(), SHINGLE), containment)
-                rows += [(item, s, needed) for s in chosen.view(np.int64).tolist()]
-            yield pd.DataFrame(rows, columns=["item_id", "shingle", "needed"])
+                text = text.lower().encode()
+                size = min(len(word_spans(text)[1]), SHINGLE)
+                if size:
+                    chosen, needed = sketch(text_shingles(text, size), containment)
+                    rows += [(item, s, needed, size) for s in chosen.view(np.int64).tolist()]
+            yield pd.DataFrame(rows, columns=["item_id", "shingle", "needed", "size"])
 
-    return items.mapInPandas(emit, "item_id long, shingle long, needed long").distinct()
+    return items.mapInPandas(emit, "item_id long, shingle long, needed long, size int").distinct()
 
 
 def _filter(sketches: DataFrame) -> np.ndarray:
@@ -67,19 +70,22 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     ``docs`` needs a ``text``, ``items`` an ``item_id`` and ``text``; other
     columns are ignored. Case and punctuation don't count. Returns ``text_hash``
     (``xxhash64`` of the text), ``item_id`` and ``containment``, one row for
-    each distinct text and item. Null texts, items without an id and items of
-    fewer than five words, too short to tell a leak from chance, match nothing.
+    each distinct text and item. An item of fewer than five words is held by
+    texts with its whole word sequence. Null texts, and items without an id or
+    without a word, match nothing.
     """
     items = items.select(F.col("item_id").cast("long"), "text").filter(F.col("item_id").isNotNull() & F.col("text").isNotNull())
     sketches = stored(_sketches(items, containment), "sketches")
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter(sketches)))
+    sizes = [r["size"] for r in sketches.select("size").distinct().collect()]  # five at most
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(wanted.value).view(np.bool_)
         for batch in batches:
             hashes, found = [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shingles = text_shingles(text.lower().encode(), SHINGLE)
+                words = word_hashes(*word_spans(text.lower().encode()))
+                shingles = np.concatenate([np.zeros(0, np.uint64), *[shingle_hashes(words, size) for size in sizes]])
                 some = np.unique(shingles[passes[shingles & np.uint64(FILTER_BITS - 1)]])
                 if len(some):
                     hashes.append(np.full(len(some), key, np.int64))
@@ -107,7 +113,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
             line, rows = b" %b " % b" ".join(words(text)), []
             for x in asked:
                 w = words(x["item"])
-                shingles = {b" %b " % b" ".join(w[i : i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)}
+                size = min(len(w), SHINGLE)
+                shingles = {b" %b " % b" ".join(w[i : i + size]) for i in range(len(w) - size + 1)}
                 share = sum(s in line for s in shingles) / len(shingles)
                 if share >= containment:
                     rows.append({"item_id": x["item_id"], "containment": share})
@@ -129,7 +136,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, containment: float = 0.8) ->
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
-    """Documents that hold no benchmark item, with their columns as they are."""
+    """Documents that hold no benchmark item, with their columns as they are.
+
+    Items of fewer than five words remove nothing: many clean documents hold such a phrase by chance.
+    """
+
+    @F.pandas_udf("boolean")
+    def long_enough(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text is not None and len(word_spans(text.lower().encode())[1]) >= SHINGLE)
+
+    items = items.filter(long_enough("text"))
     text_hash = unused(docs, "text_hash")
     found = stored(contained_items(docs, items, containment).select(F.col("text_hash").alias(text_hash)).distinct(), "leaks")
     return docs.withColumn(text_hash, F.xxhash64("text")).join(found, text_hash, "left_anti").select(*docs.columns)

@@ -44,17 +44,16 @@ def learn_rotation(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _clean(vectors: DataFrame) -> DataFrame:
-    """Rows ``id, vector`` (doubles as bytes) of usable vectors of the commonest length."""
+    """Rows ``id, vector`` (doubles as bytes) of usable vectors."""
     usable = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("v")).filter(
         F.col("id").isNotNull() & F.col("v").isNotNull() & F.exists("v", lambda x: x != 0) & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     )
-    lengths = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
 
     @F.pandas_udf("binary")
     def pack(v: pd.Series) -> pd.Series:
         return v.map(lambda x: (np.asarray(x, "<f8") + 0.0).tobytes())
 
-    return usable.filter(F.size("v") == (lengths.n if lengths else 0)).select("id", pack("v").alias("vector")).distinct()
+    return usable.select("id", pack("v").alias("vector")).distinct()
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -66,8 +65,9 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
 
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored.
     Returns ``query_id, rank, vec_id, score``, ranked from 1 by inner product
-    and then by smaller id. Vectors that are null, zero, of an odd length or
-    hold null or non-finite components take no part. Equal vectors are
+    and then by smaller id. Vectors that are null, zero or hold null or
+    non-finite components take no part; others meet those of their own length.
+    The index holds the commonest length, the rest are compared in full. Equal vectors are
     searched once; a query with fewer than ``k`` codes in reach is compared with
     all vectors. Of equal vectors only the ``k + 1`` smallest ids are kept, as no
     other can be among the nearest ``k``.
@@ -77,7 +77,10 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
     classes = stored(
         clean.withColumn("place", place).filter(F.col("place") <= k + 1).groupBy("vector").agg(F.min("id").alias("key"), F.collect_set("id").alias("ids")), "vector-classes"
     )
-    sample = [r.vector for r in classes.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE).collect()]
+    size = F.length("vector").cast("long")
+    common = classes.groupBy(size.alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    indexed = size == (common["size"] if common else 0)
+    sample = [r.vector for r in classes.filter(indexed).select("vector").orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE).collect()]
     if len(sample) < 2:
         sample = sample * 2 or [np.ones(1).tobytes()] * 2
     centre, axes = learn_rotation(_matrix(pd.Series(sample)))
@@ -88,7 +91,8 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
         return pd.Series(bits @ (1 << np.arange(BITS, dtype=np.int64)))
 
     # A class is keyed by its smallest id; repeated ids with other vectors get a key of their own.
-    coded = stored(classes.withColumn("code", code("vector")).withColumn("key", F.xxhash64("key", "vector")), "codes")
+    coded = classes.filter(indexed).withColumn("code", code("vector")).union(classes.filter(~indexed).withColumn("code", F.lit(0).cast("long")))
+    coded = stored(coded.withColumn("key", F.xxhash64("key", "vector")), "codes")
     asking = clean.filter(F.col("id") % every == 0).select(F.col("id").alias("query_id"), "vector").join(coded.select("vector", "key"), "vector").select("query_id", F.col("key").alias("query"))
     asking = stored(asking, "queries")
     queries = coded.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
@@ -143,12 +147,12 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
         return stored(near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1), "neighbours")
 
     least_id = coded.select("key", F.array_min("ids").alias("least"), "ids")
-    near = search(queries, looked_up, entries, 1 / 2**WIDTH, len(_FLIPS) / 2**WIDTH)
-    # A query with too few codes in reach is compared with all vectors, which then lie in one bucket of a last table.
+    near = search(queries.filter(indexed), looked_up, F.when(indexed, entries), 1 / 2**WIDTH, len(_FLIPS) / 2**WIDTH)
+    # A query with too few codes in reach is compared with all vectors of its length, which then lie in one bucket of a last table.
     full = near.groupBy(F.col("query").alias("key")).count().filter(F.col("count") > k)
     short = stored(queries.join(full, "key", "left_anti"), "short-queries")
     if not short.isEmpty():
-        everything = F.array(F.struct(F.lit(TABLES).alias("table"), F.lit(0).cast("long").alias("value")))
+        everything = F.array(F.struct(F.lit(TABLES).alias("table"), size.alias("value")))
         near = near.join(short.select(F.col("key").alias("query")), "query", "left_anti").unionByName(search(short, everything, everything, 1, 1))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = asking.join(near, "query").filter("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -39,10 +39,13 @@ def test_equals_brute_force_on_whole_and_partial_copies(spark):
 
 
 def test_odd_rows(spark):
+    """Short items count as whole word sequences, but remove no document."""
     leak = "one two three four five six seven"
     docs = spark.createDataFrame([(1, f"x {leak} y", 1), (None, leak, 2), (2, None, 3), (3, "", 4), (4, "one two", 5), (4, "one two", 5)], "doc_id long, text string, text_hash int")
     items = spark.createDataFrame([(1, leak, 0), (1, leak, 0), (2, None, 0), (None, leak, 0), (3, "one two", 0), (4, "", 0)], "item_id long, text string, doc_id int")
-    assert sorted((r.doc_id or 0, r.item_id, r.containment) for r in leaked_items(docs, items).collect()) == [(0, 1, 1.0), (1, 1, 1.0)]
+    assert sorted((r.doc_id or 0, r.item_id, r.containment) for r in leaked_items(docs, items).collect()) == [
+        (0, 1, 1.0), (0, 3, 1.0), (1, 1, 1.0), (1, 3, 1.0), (4, 3, 1.0), (4, 3, 1.0)
+    ]
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns and sorted(r.text_hash for r in kept.collect()) == [3, 4, 5, 5]
     assert drop_leaks(docs, items.limit(0)).count() == 6 and leaked_items(docs.limit(0), items).count() == 0

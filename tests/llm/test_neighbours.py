@@ -43,3 +43,14 @@ def test_few_vectors_are_all_found(spark):
     for q in (0, 20):
         want = [int(i) for i in np.argsort(-(x @ x[q])) if i != q][:20]
         assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == want
+
+
+def test_each_length_is_searched_by_itself(spark):
+    x = np.random.default_rng(3).standard_normal((60, 64))
+    rows = [(i, v[: 8 if i % 3 == 0 else 64].tolist()) for i, v in enumerate(x)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=5).collect()
+    for q in (0, 20, 40):
+        peers = [i for i in range(60) if len(rows[i][1]) == len(rows[q][1]) and i != q]
+        want = sorted(peers, key=lambda i: -np.dot(rows[i][1], rows[q][1]))[:5]
+        found = [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])]
+        assert len(found) == 5 and (q or found == want) and len(set(found) - set(peers)) == 0
