@@ -8,10 +8,13 @@ battle key, so a full rebuild is one scan and one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crownlens.sources.battles import CARD_SLOTS
+from crownlens.sources.sinks import stored
 
 NULL_LIKE = ["", "null", "none", "nan", "na"]
 TIME_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-5][0-9]\.[0-9]{3})Z\z"
@@ -161,11 +164,31 @@ def dedupe_battles(df: DataFrame) -> DataFrame:
     return best.select(*BATTLE_KEY, *[F.col(f"_best.{c}").alias(c) for c in TIE_BREAK_FIELDS])
 
 
-def battle_id(*key: Column) -> Column:
+def battle_id(*key: Column | str) -> Column:
     """Deterministic 64-bit id of a battle key."""
     return F.xxhash64(*key)
 
 
+def unique_ids(battles: DataFrame, id_of: Callable[..., Column] = battle_id) -> DataFrame:
+    """Clean battles of which no two share a ``match_id``.
+
+    Of battles with the same id the first by key keeps it; the others get a new
+    one from their key and the number of the attempt, until no id repeats. So
+    ids depend on the battles alone, not on their order. Only the few battles
+    that change are written and joined.
+    """
+    attempt = 0
+    while True:
+        repeated = battles.groupBy("match_id").count().filter("count > 1").select("match_id")
+        if repeated.isEmpty():
+            return battles
+        attempt += 1
+        place = F.row_number().over(Window.partitionBy("match_id").orderBy(*BATTLE_KEY))
+        later = battles.join(repeated, "match_id").select("match_id", *BATTLE_KEY).withColumn("place", place).filter("place > 1")
+        changed = stored(later.select(*BATTLE_KEY, id_of(F.lit(attempt), *BATTLE_KEY).alias("new_id")), "changed-ids")
+        battles = battles.join(changed, BATTLE_KEY, "left").withColumn("match_id", F.coalesce("new_id", "match_id")).select(*CLEAN_COLUMNS)
+
+
 def derive_outcome(df: DataFrame) -> DataFrame:
     """Add the id, outcome, score and rating gaps, and both decks in slot order."""
     return df.select(

@@ -15,6 +15,7 @@ from crownlens.functions import decks as D
 from crownlens.operators import analytics as A
 from crownlens.operators import cleaning as C
 from crownlens.operators import features as FT
+from crownlens.operators import sequences as SQ
 from crownlens.plans.tables import Tables
 from crownlens.sources import requests as RQ
 from crownlens.session import new_work_subdir
@@ -415,6 +416,23 @@ def card_pair_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.card_pair_effects(Tables(spark, data_dir).battles)
 
 
+def session_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of wins and losses in every player's sittings, beside what chance would give."""
+    return SQ.session_streaks(Tables(spark, data_dir).battles)
+
+
+def rating_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trophies move between players of different rating bands."""
+    return SQ.rating_flow(Tables(spark, data_dir).battles)
+
+
+def card_swap_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What past battles say about exchanging one card for another."""
+    from crownlens.operators.recommend import card_swap_effects as effects
+
+    return effects(Tables(spark, data_dir).battles)
+
+
 # --- confidence -----------------------------------------------------------
 
 

@@ -34,14 +34,21 @@ def table_version(spark: SparkSession, path: str) -> str:
 def publish_clean_battles(battles: DataFrame, out_dir: str) -> DataFrame:
     """Write the clean table, its preview and its report under ``out_dir``.
 
-    The manifest, which names the table, comes last and only if every
+    If two battles share a ``match_id``, the table is written again with unique
+    ids. The manifest, which names the table, comes last and only if every
     ``match_id`` is present and unique; without it the table is not published.
     Returns the written table.
     """
     spark, table = battles.sparkSession, f"{out_dir}/battles"
-    write_parquet(battles.withColumn("match_date", F.to_date("match_ts")), table, partition_by=["match_date"])
-    written = spark.read.parquet(table).select(*C.CLEAN_COLUMNS)
-    C.assert_unique_key(written)
+
+    def write(rows: DataFrame) -> DataFrame:
+        write_parquet(rows.withColumn("match_date", F.to_date("match_ts")), table, partition_by=["match_date"])
+        return spark.read.parquet(table).select(*C.CLEAN_COLUMNS)
+
+    written = write(battles)
+    if not C.check_battle_keys(written).first()["passed"]:
+        table = f"{out_dir}/battles-with-unique-ids"
+        written = C.assert_unique_key(write(C.unique_ids(written)))
     write_csv(written, f"{out_dir}/preview", limit=PREVIEW_ROWS)
     write_json_report(C.cleaning_summary(written), f"{out_dir}/cleaning_summary")
     write_manifest(spark, f"{out_dir}/manifest", {"table": table})
@@ -67,7 +74,7 @@ def clean_battle_table(spark: SparkSession, raw_path: str) -> DataFrame:
         if not found:
             out = f"{root}/{uuid.uuid4().hex}"
             publish_clean_battles(C.clean_battles(spread_splits(spark.read.parquet(raw_path))), out)
-            found = [json.dumps({"table": f"{out}/battles"})]
+            found = [r.value for r in spark.read.text(f"{out}/manifest").collect()]
         _CLEAN[root] = json.loads(found[0])["table"]
     return spark.read.parquet(_CLEAN[root]).select(*C.CLEAN_COLUMNS)
 
