@@ -13,8 +13,9 @@ from crownlens.operators import analytics as A
 from crownlens.operators import strategy as S
 from crownlens.plans.queries import card_rankings
 from crownlens.plans.tables import Tables
-from crownlens.session import work_dir
+from crownlens.session import new_work_subdir, work_dir
 from crownlens.sources.sinks import write_manifest, write_parquet
+from crownlens.streaming.history import HeadlineHistory, update_history
 
 
 def published_tables(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
@@ -75,3 +76,12 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, root: str | Non
     paths = publish_dashboard(t, root or f"{work_dir(spark)}/dashboard/{t.version}")
     counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def dashboard_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """The headline figures after each daily log file, from files that the history doesn't have yet.
+
+    ``history_dir`` names the history to continue; without it a new one starts.
+    """
+    history = HeadlineHistory(spark, history_dir or new_work_subdir(spark, "dashboard-history"))
+    return update_history(Tables(spark, data_dir).raw("battle_log"), history)

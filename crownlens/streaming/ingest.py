@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from crownlens.operators import analytics as A
 from crownlens.operators import cleaning as C
+from crownlens.session import new_work_subdir
 from crownlens.sources.battles import RAW_SCHEMA_WITH_SOURCE
+from crownlens.sources.sinks import write_parquet
 from crownlens.streaming.store import BattleTableStore, TableState
 
 
@@ -37,6 +39,14 @@ def pending_files(raw: DataFrame, state: TableState) -> list[str]:
     return sorted(n for n in names if n not in done)
 
 
+def rows_by_file(raw: DataFrame, files: list[str]) -> DataFrame:
+    """The valid typed rows of some log files, written once so that each file can be read by itself."""
+    typed = C.coerce_types(raw.filter(F.col("source_file").isin(files)), "source_file")
+    rows = typed.transform(C.valid_battles).transform(C.valid_decks)
+    path = write_parquet(rows, new_work_subdir(raw.sparkSession, "rows-by-file"), partition_by=["source_file"])
+    return raw.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def incremental_ingest(raw: DataFrame, store: BattleTableStore, files_per_batch: int = 3, max_batches: int | None = None) -> TableState:
     """Apply the raw files the table has not seen, ``files_per_batch`` per commit.
 
@@ -45,14 +55,14 @@ def incremental_ingest(raw: DataFrame, store: BattleTableStore, files_per_batch:
     """
     state = store.state()
     todo = pending_files(raw, state)
-    done = 0
+    if max_batches is not None:
+        todo = todo[: max_batches * files_per_batch]
+    if not todo:
+        return state
+    rows = rows_by_file(raw, todo)
     for start in range(0, len(todo), files_per_batch):
-        if max_batches is not None and done >= max_batches:
-            break
         batch = todo[start : start + files_per_batch]
-        rows = C.validated_rows(raw.filter(F.col("source_file").isin(batch)))
-        state = store.merge(rows, sources=batch)
-        done += 1
+        state = store.merge(rows.filter(F.col("source_file").isin(batch)).drop("source_file"), sources=batch)
     return state
 
 
