@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from crownlens.operators import models as M
 
 
@@ -75,3 +77,16 @@ def test_concurrent_search_matches_one_by_one(spark):
     alone = [M.cross_validated_auc(df, f, 3, 42) for f in fits]
     assert all(abs(a - b) < 1e-9 for a, b in zip(together, alone))
     assert together[1] > 0.6
+
+
+def test_evaluation_scores_every_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(i):
+        scored.add(1)
+        return i / 10
+
+    rows = spark.range(10).select((F.col("id") % 2).alias("label"), probability("id").alias("probability_1"))
+    assert M.evaluate(rows).first().roc_auc == 0.6
+    assert scored.value == 10
