@@ -41,10 +41,11 @@ def segment_column(by: str | None) -> Column:
 
 def labelled_battles(battles: DataFrame, lookup, by: str | None = None) -> DataFrame:
     """Battles with both decks labelled by the name cascade and a segment."""
-    return battles.select(
+    costs = {f"{side}_cost": D.rounded_avg_elixir(F.col(f"{side}_cards"), lookup) for side in ("player", "opponent")}
+    return battles.withColumns(costs).select(
         segment_column(by).alias("segment"),
-        D.archetype_by_name(F.col("player_cards"), lookup).alias("p_arch"),
-        D.archetype_by_name(F.col("opponent_cards"), lookup).alias("o_arch"),
+        D.archetype_by_name(F.col("player_cards"), lookup, F.col("player_cost")).alias("p_arch"),
+        D.archetype_by_name(F.col("opponent_cards"), lookup, F.col("opponent_cost")).alias("o_arch"),
         "target_win",
     )
 
