@@ -76,3 +76,9 @@ def test_slot_order_of_a_deck_does_not_change_deck_results(spark):
     one = A.deck_win_rates(C.clean_battles(spark.createDataFrame(rows, RAW_SCHEMA_WITH_SOURCE)), 1).collect()
     two = A.deck_win_rates(C.clean_battles(spark.createDataFrame(shuffled, RAW_SCHEMA_WITH_SOURCE)), 1).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, two))
+
+
+def test_no_field_is_parsed_by_an_interpreted_function(spark):
+    typed = C.coerce_types(spark.createDataFrame([raw_row()], RAW_SCHEMA_WITH_SOURCE))
+    assert typed.first().player_cards == [int(c) for c in DECK_A]
+    assert "lambda" not in typed._jdf.queryExecution().optimizedPlan().toString()
