@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crownlens.functions import decks as D
 from crownlens.functions import rules as R
+from crownlens.functions.deck_batches import name_facts
 
 LABELS = R.KNOWN_ARCHETYPES
 
@@ -41,11 +42,16 @@ def segment_column(by: str | None) -> Column:
 
 def labelled_battles(battles: DataFrame, lookup, by: str | None = None) -> DataFrame:
     """Battles with both decks labelled by the name cascade and a segment."""
-    costs = {f"{side}_cost": D.rounded_avg_elixir(F.col(f"{side}_cards"), lookup) for side in ("player", "opponent")}
-    return battles.withColumns(costs).select(
-        segment_column(by).alias("segment"),
-        D.archetype_by_name(F.col("player_cards"), lookup, F.col("player_cost")).alias("p_arch"),
-        D.archetype_by_name(F.col("opponent_cards"), lookup, F.col("opponent_cost")).alias("o_arch"),
+    facts = {side: name_facts(F.col(f"{side}_cards"), lookup) for side in ("player", "opponent")}
+    costs = {f"{side}_cost": F.coalesce(F.bround(F.col(f"{side}.cost"), 2), F.lit(0.0)) for side in facts}
+
+    def label(side: str) -> Column:
+        return D.name_cascade({name: F.col(f"{side}.{name}") for name in R.NAME_CASCADE}, F.col(f"{side}_cost"))
+
+    return battles.select(segment_column(by).alias("segment"), *[c.alias(side) for side, c in facts.items()], "target_win").withColumns(costs).select(
+        "segment",
+        label("player").alias("p_arch"),
+        label("opponent").alias("o_arch"),
         "target_win",
     )
 
