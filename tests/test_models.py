@@ -90,3 +90,10 @@ def test_evaluation_scores_every_row_once(spark):
     rows = spark.range(10).select((F.col("id") % 2).alias("label"), probability("id").alias("probability_1"))
     assert M.evaluate(rows).first().roc_auc == 0.6
     assert scored.value == 10
+
+
+def test_a_forest_keeps_the_place_of_each_row_in_its_trees(spark):
+    rows = spark.createDataFrame([(i % 2, [float(i % 2), float(i % 3)]) for i in range(60)], "label int, features array<double>")
+    model = M.tree_model(M.train_forest(rows, num_trees=3, max_depth=3))
+    assert model.getOrDefault("cacheNodeIds")
+    assert M.evaluate(M.predict(M.train_forest(rows, num_trees=3, max_depth=3), rows)).first().accuracy == 1.0
