@@ -73,3 +73,17 @@ def test_a_battle_logged_from_both_seats_counts_once(spark):
     got = sorted((r["player_tag"], r["sitting"], r["run"], r["won"], r["length"], r["expected_runs"]) for r in session_streaks(battles).collect())
     assert got == [("#AAAAAAAAA", 1, 1, True, 1, 2.0), ("#AAAAAAAAA", 1, 2, False, 1, 2.0), ("#BBBBBBBBB", 1, 1, False, 1, 2.0), ("#BBBBBBBBB", 1, 2, True, 1, 2.0)]
     assert session_streaks(battles.limit(0)).count() == 0 and rating_flow(battles.limit(0)).count() == 0
+
+
+def test_busy_players_are_followed_hour_by_hour_with_the_same_result(spark, small_dir):
+    battles = Tables(spark, small_dir).battles
+    games = sorted(len(rows) for rows in histories(battles).values())
+    for job in (session_streaks, rating_flow):
+        want = sorted(map(str, job(battles).collect()))
+        for limit in (0, games[-2]):
+            assert sorted(map(str, job(battles, task_battles=limit).collect())) == want
+
+
+def test_battles_meet_by_player_in_one_exchange(spark, small_dir):
+    plan = session_streaks(Tables(spark, small_dir).battles)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
