@@ -85,5 +85,7 @@ def test_busy_players_are_followed_hour_by_hour_with_the_same_result(spark, smal
 
 
 def test_battles_meet_by_player_in_one_exchange(spark, small_dir):
-    plan = session_streaks(Tables(spark, small_dir).battles)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    battles = Tables(spark, small_dir).battles
+    for table, exchanges in ((session_streaks(battles), 1), (rating_flow(battles), 2)):  # rating bands meet in a second, small one
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == exchanges
