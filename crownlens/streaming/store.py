@@ -50,7 +50,7 @@ class TableState:
 
 
 def clean_to_typed(battles: DataFrame) -> DataFrame:
-    """Clean rows back to the typed form that de-duplication compares."""
+    """The columns of clean or typed rows that de-duplication compares."""
     return battles.select(*C.BATTLE_KEY, *C.TIE_BREAK_FIELDS)
 
 
@@ -104,31 +104,25 @@ class BattleTableStore:
         """Merge validated typed rows (``cleaning.validated_rows``) and commit.
 
         ``sources`` are recorded as applied. Rows that were merged before change
-        nothing, so a batch may be sent again.
+        nothing, so a batch may be sent again. The rows are read twice, first for
+        their days alone, so they should be stored or cached.
         """
         st = self.state()
-        # Repeats inside the new rows are folded first, before any shuffle.
-        new = C.dedupe_battles(validated).withColumn("_day", F.date_format("match_ts", "yyyy-MM-dd"))
-        new = new.persist()
-        try:
-            days = sorted(r["_day"] for r in new.select("_day").distinct().collect())
-            version = st.version + 1
-            days_after = dict(st.days)
-            if days:
-                old_paths = [f"{self.root}/{st.days[d]}" for d in days if d in st.days]
-                rows = new.drop("_day")
-                if old_paths:
-                    old = self.spark.read.schema(self._schema()).parquet(*old_paths)
-                    rows = rows.unionByName(clean_to_typed(old))
-                merged = C.derive_outcome(C.dedupe_battles(rows)).withColumn("match_date", F.to_date("match_ts"))
-                out = f"data/commit={uuid.uuid4().hex}"
-                merged.write.mode("errorifexists").partitionBy("match_date").parquet(f"{self.root}/{out}")
-                for d in days:
-                    days_after[d] = f"{out}/match_date={d}"
-        finally:
-            new.unpersist()
+        days = sorted(r["day"] for r in validated.select(F.date_format("match_ts", "yyyy-MM-dd").alias("day")).distinct().collect())
+        days_after = dict(st.days)
+        if days:
+            rows = clean_to_typed(validated)
+            old_paths = [f"{self.root}/{st.days[d]}" for d in days if d in st.days]
+            if old_paths:
+                rows = rows.unionByName(clean_to_typed(self.spark.read.schema(self._schema()).parquet(*old_paths)))
+            # Repeats among the new rows and those already stored are folded in one step.
+            merged = C.derive_outcome(C.dedupe_battles(rows)).withColumn("match_date", F.to_date("match_ts"))
+            out = f"data/commit={uuid.uuid4().hex}"
+            merged.write.mode("errorifexists").partitionBy("match_date").parquet(f"{self.root}/{out}")
+            for d in days:
+                days_after[d] = f"{out}/match_date={d}"
         applied = sorted(set(st.sources) | set(sources or []))
-        after = TableState(version, days_after, applied)
+        after = TableState(st.version + 1, days_after, applied)
         self._commit(after)
         return after
 
