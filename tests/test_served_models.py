@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crownlens.operators.recommend import swap_candidates
-from crownlens.operators.serving import score_decks
+from crownlens.operators.models import predict
+from crownlens.operators.recommend import score_swaps, swap_candidates
+from crownlens.operators.serving import deck_features, score_decks
 from crownlens.plans import advice, modeling
 from crownlens.plans.tables import Tables
 
@@ -54,3 +55,20 @@ def test_swaps_are_the_best_of_all_new_decks(spark, folder):
         order = sorted((before - r.win_probability, r.removed, r.added) for r in scored if r.query_id == query)
         better = [(removed, added) for loss, removed, added in order if loss < -0.001][:10]
         assert got[query] == (better or [(removed, added) for _, removed, added in order[:5]])
+
+
+@pytest.mark.parametrize("kind", ["boosted", "forest", "logistic"])
+def test_batches_of_decks_get_the_models_own_probabilities(spark, folder, kind):
+    t, bundle = Tables(spark, folder), modeling.served_bundle(spark, folder, (kind,))
+    pairs = advice._pairs(t)
+    want = {r.query_id: r.probability_1 for r in predict(bundle.model, deck_features(pairs, t.lookup, bundle.vocab)).collect()}
+    got = {r.query_id: r.win_probability for r in score_decks(pairs, bundle, t.lookup).collect()}
+    assert want and got == pytest.approx(want, abs=1e-12)
+
+
+def test_only_the_best_swaps_are_exchanged_between_tasks(spark, folder):
+    t, bundle = Tables(spark, folder), modeling.served_bundle(spark, folder)
+    swaps = score_swaps(advice._pairs(t), advice._pool(t), bundle, t.lookup)
+    plan = swaps._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("Generate explode")]
+    assert "Exchange" not in above[above.rindex("WindowGroupLimit") :]
